@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apledger.operators import ingest, reassign, summaries
+from apledger.operators import changes, ingest, productivity, reassign, summaries
+from apledger.operators.ordering import with_positions
+from pyspark.sql import functions as F
 from apledger.plans.pipeline import Pipeline
 
 
@@ -138,3 +140,111 @@ def quality_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def member_roster(spark: SparkSession, root: str) -> DataFrame:
     return Pipeline(spark, root).roster
+
+
+# Corrections ----------------------------------------------------------------
+
+def validate_absence_rows(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).absence_rows
+
+
+def legacy_absence_import(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).legacy_absences
+
+
+def absence_calendar_apply(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).calendar["live"]
+
+
+def credit_override_apply(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).credit["live"].select(*changes.OVERRIDE_COLUMNS)
+
+
+def active_credit_overrides(spark: SparkSession, root: str) -> DataFrame:
+    return changes.active_credit_overrides(Pipeline(spark, root).credit["live"])
+
+
+def calendar_absences(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).absences
+
+
+def absences_by_week(spark: SparkSession, root: str) -> DataFrame:
+    return changes.absences_by_week(Pipeline(spark, root).absences)
+
+
+def absence_seed_events(spark: SparkSession, root: str) -> DataFrame:
+    valid = Pipeline(spark, root).absence_rows.where(F.col("valid"))
+    pos = with_positions(valid, [F.col("workbook"), F.col("row_no")])
+    return pos.select("position", "member", "date", "type")
+
+
+def unapplied_change_files(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    cal, cred = p.calendar, p.credit
+    cal_dec = cal["live"].select("member", "date", "file_name").unionByName(
+        cal["tombstones"].select("member", "date", "file_name"))
+    cred_dec = cred["live"].select("override_id", "file_name").unionByName(
+        cred["tombstones"].select("override_id", "file_name"))
+    return changes.unapplied_change_files(cal["status"], cal["events"], cal_dec, ["member", "date"], "calendar") \
+        .unionByName(changes.unapplied_change_files(cred["status"], cred["events"], cred_dec, ["override_id"], "credit"))
+
+
+def change_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    cal, cred = p.calendar, p.credit
+    return changes.change_run_summary(cal["status"], cred["status"], (cal["live"], cal["tombstones"]),
+                                      (cred["live"], cred["tombstones"]), p.tables.change_files, p.cfg)
+
+
+# Productivity -----------------------------------------------------------------
+
+def member_day_buckets(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).day_buckets
+
+
+def member_week_buckets(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).week_buckets
+
+
+def week_index(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).week_index
+
+
+def member_working_days(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).working_days
+
+
+def credit_transfer(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).credited[0]
+
+
+def trend_cube(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return productivity.trend_cube(p.credited[0], p.week_index, p.cfg)
+
+
+def filter_domains(spark: SparkSession, root: str) -> DataFrame:
+    return productivity.filter_domains(Pipeline(spark, root).credited[0])
+
+
+def control_totals(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return productivity.control_totals(p.week_index, p.credited[0], summaries.invoice_detail(p.invoices), p.cfg)
+
+
+def week_tiers(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return productivity.week_tiers(p.week_index, p.cfg)
+
+
+def member_rank(spark: SparkSession, root: str) -> DataFrame:
+    return productivity.member_rank(summaries.weekly_summary(Pipeline(spark, root).invoices))
+
+
+def week_over_week(spark: SparkSession, root: str) -> DataFrame:
+    return productivity.week_over_week(summaries.weekly_summary(Pipeline(spark, root).invoices))
+
+
+def target_attainment(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return productivity.target_attainment(p.credited[0], p.roster, p.working_days)

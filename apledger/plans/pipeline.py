@@ -12,7 +12,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from apledger.config import DEFAULT_CONFIG, PipelineConfig
-from apledger.operators import ingest, reassign, summaries
+from apledger.operators import changes, ingest, productivity, reassign, summaries
+from apledger.session import cut_lineage
 from apledger.sources.tables import SourceTables
 
 
@@ -46,14 +47,14 @@ class Pipeline:
     def windowed(self) -> DataFrame:
         return self.import_parts["windowed"]
 
-    @property
+    @cached_property
     def imported(self) -> DataFrame:
-        """Invoice table as imported, before reassignment."""
-        return self.import_parts["invoices"]
+        """Invoice table as imported, before reassignment (materialised: every report reads it)."""
+        return cut_lineage(self.import_parts["invoices"])
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return ingest.import_ledger(self.selection, self.window, self.imported)
+        return cut_lineage(ingest.import_ledger(self.selection, self.window, self.imported))
 
     @cached_property
     def rules(self) -> DataFrame:
@@ -63,8 +64,71 @@ class Pipeline:
     @cached_property
     def invoices(self) -> DataFrame:
         """Invoice table after owner reassignment: the input of every report."""
-        return reassign.owner_reassignment(self.imported, self.rules, self.cfg)
+        return cut_lineage(reassign.owner_reassignment(self.imported, self.rules, self.cfg))
 
     @cached_property
     def roster(self) -> DataFrame:
         return summaries.member_roster(self.tables.user_map, self.tables.team_roster, self.cfg)
+
+    # Corrections --------------------------------------------------------------
+
+    @cached_property
+    def calendar(self) -> dict[str, DataFrame]:
+        t = self.tables
+        events, status = changes.calendar_events(t.change_files, t.team_roster, self.cfg)
+        live, tomb = changes.fold_calendar(events)
+        live, tomb = cut_lineage(live), cut_lineage(tomb)
+        return {"events": events, "status": status, "live": live, "tombstones": tomb}
+
+    @cached_property
+    def credit(self) -> dict[str, DataFrame]:
+        t = self.tables
+        events, status = changes.credit_events(t.change_files, t.team_roster, t.company_codes, self.cfg)
+        live, tomb = changes.fold_credit(events)
+        live, tomb = cut_lineage(live), cut_lineage(tomb)
+        return {"events": events, "status": status, "live": live, "tombstones": tomb}
+
+    @cached_property
+    def absence_rows(self) -> DataFrame:
+        return changes.validate_absence_rows(self.tables.sheet_rows, self.tables.team_roster, self.cfg)
+
+    @cached_property
+    def legacy_absences(self) -> DataFrame:
+        return changes.legacy_absence_import(self.absence_rows)
+
+    @cached_property
+    def absences(self) -> DataFrame:
+        return changes.calendar_absences(self.calendar["live"], self.calendar["tombstones"], self.legacy_absences)
+
+    # Productivity -------------------------------------------------------------
+
+    @cached_property
+    def members(self) -> list[str]:
+        return productivity.roster_members(self.roster)
+
+    @cached_property
+    def slice_rows(self) -> DataFrame:
+        return productivity.slice_rows(self.invoices, self.ledger, self.cfg)
+
+    @cached_property
+    def day_buckets(self) -> DataFrame:
+        return cut_lineage(productivity.member_day_buckets(self.slice_rows, self.members))
+
+    @cached_property
+    def week_buckets(self) -> DataFrame:
+        return cut_lineage(productivity.member_week_buckets(self.slice_rows, self.members))
+
+    @cached_property
+    def week_index(self) -> DataFrame:
+        return cut_lineage(productivity.week_index(self.slice_rows))
+
+    @cached_property
+    def working_days(self) -> DataFrame:
+        return productivity.member_working_days(self.ledger, self.absences, self.members, self.cfg)
+
+    @cached_property
+    def credited(self) -> tuple[DataFrame, DataFrame]:
+        """(weekly, daily) buckets after credit transfers."""
+        weekly, daily = productivity.credit_transfer(self.day_buckets, self.week_buckets, self.week_index,
+                                                     self.credit["live"], self.members, self.cfg)
+        return cut_lineage(weekly), daily
