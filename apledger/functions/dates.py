@@ -26,16 +26,19 @@ def week_label(start: Column, end: Column) -> Column:
     return F.concat(F.date_format(start, "dd MMM"), F.lit(" - "), F.date_format(end, "dd MMM yyyy"))
 
 
-# Time layouts accepted in mailbox snapshots: ISO 8601 with an optional zone,
-# then day-first dd/MM/yyyy with seconds, with minutes, or date only.
-_ISO = (r"^(\d{4})-(\d{2})-(\d{2})"
-        r"(?:[T ](\d{2})(?::(\d{2})(?::(\d{2})(?:[.,]\d+)?)?)?)?"
-        r"(Z|[+-]\d{2}(?::?\d{2}(?::?\d{2})?)?)?$")
-_DMY = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{1,2})(?::(\d{1,2}))?)?$"
-
-
-def _pad(c: Column, n: int = 2) -> Column:
-    return F.lpad(F.coalesce(F.when(c != "", c), F.lit("0")), n, "0")
+# Time layouts accepted in mailbox snapshots: ISO 8601 (T or space, optional
+# seconds, fraction and zone), then day-first with seconds, with minutes, or date only.
+SNAPSHOT_TIME_FORMATS = (
+    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS][XXX]",
+    "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS][XXX]",
+    "yyyy-MM-dd'T'HH:mm[XXX]",
+    "yyyy-MM-dd HH:mm[XXX]",
+    "yyyy-MM-dd",
+    "d/M/yyyy H:m:s",
+    "d/M/yyyy H:m",
+    "d/M/yyyy",
+)
+_ZONE_SUFFIX = r"^\d{4}-\d{2}-\d{2}[T ].*(Z|[+-]\d{2}:\d{2})$"
 
 
 def parse_snapshot_time(text: Column) -> Column:
@@ -44,31 +47,9 @@ def parse_snapshot_time(text: Column) -> Column:
     Zoned values are converted to UTC, naive ones are taken as UTC, and
     fractions of a second are dropped.  Unparseable text gives null.
     """
-    iso = [F.regexp_extract(text, _ISO, i) for i in range(1, 8)]
-    iso_ok = text.rlike(_ISO)
-    iso_local = F.concat(iso[0], F.lit("-"), iso[1], F.lit("-"), iso[2], F.lit(" "),
-                         _pad(iso[3]), F.lit(":"), _pad(iso[4]), F.lit(":"), _pad(iso[5]))
-    zone = iso[6]
-    zone_digits = F.regexp_replace(zone, r"[^0-9]", "")
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_s = F.when(
-        (zone != "") & (zone != "Z"),
-        sign * (F.substring(zone_digits, 1, 2).cast("int") * 3600
-                + F.coalesce(F.when(F.length(zone_digits) >= 4, F.substring(zone_digits, 3, 2)), F.lit("0")).cast("int") * 60
-                + F.coalesce(F.when(F.length(zone_digits) >= 6, F.substring(zone_digits, 5, 2)), F.lit("0")).cast("int")),
-    ).otherwise(F.lit(0))
-    iso_ts_local = F.try_to_timestamp(iso_local, F.lit("yyyy-MM-dd HH:mm:ss"))
-    iso_ts = F.timestamp_seconds(F.unix_seconds(iso_ts_local) - offset_s)
-
-    dmy = [F.regexp_extract(text, _DMY, i) for i in range(1, 7)]
-    dmy_ok = text.rlike(_DMY)
-    dmy_local = F.concat(dmy[2], F.lit("-"), _pad(dmy[1]), F.lit("-"), _pad(dmy[0]), F.lit(" "),
-                         _pad(dmy[3]), F.lit(":"), _pad(dmy[4]), F.lit(":"), _pad(dmy[5]))
-    dmy_ts = F.try_to_timestamp(dmy_local, F.lit("yyyy-MM-dd HH:mm:ss"))
-
-    ts = F.when(iso_ok, iso_ts).when(dmy_ok, dmy_ts)
-    zoned = iso_ok & (zone != "")
-    return F.when(ts.isNotNull(), F.struct(ts.alias("ts"), zoned.alias("zoned")))
+    ts = F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in SNAPSHOT_TIME_FORMATS])
+    ts = F.date_trunc("second", ts)
+    return F.when(ts.isNotNull(), F.struct(ts.alias("ts"), text.rlike(_ZONE_SUFFIX).alias("zoned")))
 
 
 def snapshot_time_text(ts: Column, zoned: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apledger.operators import changes, ingest, productivity, reassign, summaries
+from apledger.operators import changes, ingest, productivity, reassign, sla, summaries
 from apledger.operators.ordering import with_positions
 from pyspark.sql import functions as F
 from apledger.plans.pipeline import Pipeline
@@ -248,3 +248,84 @@ def week_over_week(spark: SparkSession, root: str) -> DataFrame:
 def target_attainment(spark: SparkSession, root: str) -> DataFrame:
     p = Pipeline(spark, root)
     return productivity.target_attainment(p.credited[0], p.roster, p.working_days)
+
+
+# Mailbox SLA --------------------------------------------------------------------
+
+def sla_snapshot_import(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).sla["status"].select("file_name", "mailbox", "list_name", "status", "rows")
+
+
+def sla_email_table(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).sla["sla_email_table"]
+
+
+def sla_action_table(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).sla["sla_action_table"]
+
+
+def sla_weekly_owner_table(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).sla["sla_weekly_owner_table"]
+
+
+def sla_folder_daily_table(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).sla["sla_folder_daily_table"]
+
+
+def sla_folder_summary_table(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).sla["sla_folder_summary_table"]
+
+
+def sla_folder_audit_table(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).sla["sla_folder_audit_table"]
+
+
+def sla_supplier_keys(spark: SparkSession, root: str) -> DataFrame:
+    t = Pipeline(spark, root).sla
+    return sla.supplier_keys(t["sla_email_table"], t["sla_action_table"])
+
+
+def sla_current_week(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).sla_report().week
+
+
+def sla_received_emails(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).sla_report().received()
+
+
+def sla_resolution(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).sla_report().resolution()
+
+
+def sla_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).sla_report().kpis()
+
+
+def sla_owner_summary(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).sla_report().owner_summary()
+
+
+def sla_supplier_summary(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).sla_report().supplier_summary()
+
+
+def sla_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return sla.freshness(Pipeline(spark, root).sla)
+
+
+def sla_open_emails(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).sla_report().open_emails()
+
+
+def sla_recent_actions(spark: SparkSession, root: str) -> DataFrame:
+    return Pipeline(spark, root).sla_report().recent_actions()
+
+
+def sla_weekly_owner_recent(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return sla.weekly_owner_recent(p.sla["sla_weekly_owner_table"], p.cfg.sla_weekly_cap)
+
+
+def sla_daily_history_recent(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return sla.daily_history_recent(p.sla["sla_folder_daily_table"], p.cfg.sla_daily_cap)

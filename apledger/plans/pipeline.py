@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from apledger.config import DEFAULT_CONFIG, PipelineConfig
-from apledger.operators import changes, ingest, productivity, reassign, summaries
+from apledger.operators import changes, ingest, productivity, reassign, sla, summaries
 from apledger.session import cut_lineage
 from apledger.sources.tables import SourceTables
 
@@ -132,3 +132,14 @@ class Pipeline:
         weekly, daily = productivity.credit_transfer(self.day_buckets, self.week_buckets, self.week_index,
                                                      self.credit["live"], self.members, self.cfg)
         return cut_lineage(weekly), daily
+
+    # Mailbox SLA ----------------------------------------------------------------
+
+    @cached_property
+    def sla(self) -> dict[str, DataFrame]:
+        """Snapshot file statuses and the six SLA tables, materialised once."""
+        parts = sla.snapshot_import(self.tables.sla_snapshot_rows)
+        return {name: cut_lineage(df) for name, df in parts.items()}
+
+    def sla_report(self, as_of=None) -> "sla.SlaReport":
+        return sla.SlaReport(self.sla, as_of or self.cfg.sla_as_of, self.cfg)
