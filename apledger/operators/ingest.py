@@ -252,8 +252,8 @@ def import_parts(t: SourceTables, cfg: PipelineConfig = DEFAULT_CONFIG) -> dict[
             "window": window, "windowed": windowed, "invoices": invoices}
 
 
-def batch_reimport(t: SourceTables, extraction_date=None, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Invoice rows of one batch re-imported with incoming copies winning.
+def batch_reimport(t: SourceTables, extraction_date=None, cfg: PipelineConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
+    """Invoice rows and ledger row of one batch re-imported with incoming copies winning.
 
     ``extraction_date`` defaults to the latest date in the extract catalog.
     """
@@ -262,9 +262,12 @@ def batch_reimport(t: SourceTables, extraction_date=None, cfg: PipelineConfig =
         selection = batch_selection(catalog, catalog.select(F.max("extraction_date")).scalar())
     else:
         selection = batch_selection(catalog, F.lit(extraction_date).cast("date"))
+    selection = selection.cache()
     classified = classified_postings(t, selection, cfg)
     window = import_window(classified, selection)
-    return finish_invoices(dedup_postings(in_window(classified, window, cfg)))
+    invoices = finish_invoices(dedup_postings(in_window(classified, window, cfg)))
+    return {"selection": selection, "window": window, "invoices": invoices,
+            "ledger": import_ledger(selection, window, invoices)}
 
 
 def import_ledger(selection: DataFrame, window: DataFrame, invoices: DataFrame) -> DataFrame:

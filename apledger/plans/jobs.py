@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from apledger.operators import changes, ingest, productivity, reassign, sla, summaries
 from apledger.operators.ordering import with_positions
 from pyspark.sql import functions as F
+from apledger.operators import audit, detail
 from apledger.plans.pipeline import Pipeline
+from apledger.plans.storage import InvoiceStore
+from apledger.session import run_dir
 
 
 # Import -------------------------------------------------------------------
@@ -329,3 +332,68 @@ def sla_weekly_owner_recent(spark: SparkSession, root: str) -> DataFrame:
 def sla_daily_history_recent(spark: SparkSession, root: str) -> DataFrame:
     p = Pipeline(spark, root)
     return sla.daily_history_recent(p.sla["sla_folder_daily_table"], p.cfg.sla_daily_cap)
+
+
+# Stored tables ----------------------------------------------------------------
+
+def invoice_import(spark: SparkSession, root: str) -> DataFrame:
+    """Full rebuild: write every batch and its ledger row, then read the current table back."""
+    p = Pipeline(spark, root)
+    store = InvoiceStore(spark, run_dir(spark, "invoice_import"))
+    store.replace_batches(p.imported, p.ledger)
+    return store.invoices(p.imported.schema).select(*ingest.INVOICE_COLUMNS)
+
+
+def invoice_batch_reimport(spark: SparkSession, root: str, extraction_date=None) -> DataFrame:
+    """Re-import one batch (latest by default) with incoming copies winning, replacing only that batch."""
+    p = Pipeline(spark, root)
+    batch = ingest.batch_reimport(p.tables, extraction_date, p.cfg)
+    store = InvoiceStore(spark, run_dir(spark, "invoice_batch_reimport"))
+    store.replace_batches(batch["invoices"], batch["ledger"])
+    return batch["invoices"]
+
+
+def archive_plan(spark: SparkSession, root: str, extraction_date=None) -> DataFrame:
+    """Incoming extract files whose batch is imported, with their archive destination; moves nothing."""
+    p = Pipeline(spark, root)
+    cat = p.catalog
+    incoming = cat.where(F.col("location") == "incoming").join(
+        p.ledger.select("extraction_date"), "extraction_date", "left_semi")
+    if extraction_date is not None:
+        incoming = incoming.where(F.col("extraction_date") == F.lit(extraction_date).cast("date"))
+    dest = F.concat(F.lit("/ap/"), F.col("drop_folder"), F.lit("/archive/"), F.date_format("extraction_date", "yyyy"),
+                    F.lit("/"), F.date_format("extraction_date", "MM"), F.lit("/"),
+                    F.regexp_extract(F.col("file_path"), r"[^/]*$", 0))
+    plan = incoming.select("file_path", "extraction_date", dest.alias("destination"))
+    existing = cat.select(F.col("file_path").alias("destination"), F.lit(True).alias("already_archived"))
+    return plan.join(existing, "destination", "left").select(
+        "file_path", "extraction_date", "destination",
+        F.coalesce(F.col("already_archived"), F.lit(False)).alias("already_archived"))
+
+
+# Detail, audit ----------------------------------------------------------------
+
+def dashboard_filter(spark: SparkSession, root: str) -> DataFrame:
+    return detail.dashboard_filter(summaries.invoice_detail(Pipeline(spark, root).invoices))
+
+
+def detail_page(spark: SparkSession, root: str) -> DataFrame:
+    return detail.detail_page(summaries.invoice_detail(Pipeline(spark, root).invoices))
+
+
+def detail_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the filtered detail as CSV with a header and return the rows read back from it."""
+    rows = detail.dashboard_filter(summaries.invoice_detail(Pipeline(spark, root).invoices))
+    path = run_dir(spark, "detail_csv_export")
+    detail.write_csv(rows, path)
+    return detail.read_csv(spark, path, rows.schema).orderBy(*detail.detail_order())
+
+
+def text_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = Pipeline(spark, root).tables
+    return audit.text_audit(t.erp_lines, t.change_files, t.sla_snapshot_rows)
+
+
+def canonical_records(spark: SparkSession, root: str) -> DataFrame:
+    """The invoice detail export mapped to the canonical record layout."""
+    return audit.canonical_records(summaries.invoice_detail(Pipeline(spark, root).invoices))
