@@ -194,11 +194,23 @@ def classified_postings(t: SourceTables, selection: DataFrame | None = None,
     return classify(attribute_owner(rows, t.user_map, cfg), t.company_codes, t.upload_rules, cfg)
 
 
+def team_entry_dates(t: SourceTables, selection: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """(extraction_date, entry_date) of the team rows, from a narrow four-column scan."""
+    rows = selected_rows(t.erp_lines.select("file_path", "user_id", "entry_date", "posting_date"), selection, cfg)
+    posting = parse_extract_date(F.col("posting_date"))
+    entry = F.when(F.col("system").isin(list(cfg.systems_without_entry_date)), posting).otherwise(
+        parse_extract_date(F.col("entry_date")))
+    narrow = rows.select("extraction_date", "system", clean_user_id(F.col("user_id")).alias("user_id"),
+                         entry.alias("entry_date"))
+    return attribute_owner(narrow, t.user_map, cfg).select("extraction_date", "entry_date")
+
+
 def import_window(classified: DataFrame, batches: DataFrame) -> DataFrame:
     """Covered entry-date window per batch.
 
     Nominal window is D-7 .. D-1; it is kept when the team rows reach both
     ends or no date parses, otherwise the rows' own min .. max is used.
+    ``classified`` needs only extraction_date and entry_date.
     """
     span = classified.groupBy("extraction_date").agg(
         F.min("entry_date").alias("lo"), F.max("entry_date").alias("hi"))
@@ -211,9 +223,14 @@ def import_window(classified: DataFrame, batches: DataFrame) -> DataFrame:
                     F.when(nominal, nominal_hi).otherwise(F.col("hi")).alias("week_end")))
 
 
-def in_window(classified: DataFrame, window: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Rows whose entry date lies inside their batch window (bounds included)."""
-    w = checked_broadcast(window, cfg.broadcast_row_limit)
+def in_window(classified: DataFrame, window: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG,
+              batches: int | None = None) -> DataFrame:
+    """Rows whose entry date lies inside their batch window (bounds included).
+
+    The window has one row per batch; ``batches`` is that count when known.
+    """
+    w = F.broadcast(window) if batches is not None and batches <= cfg.broadcast_row_limit else \
+        checked_broadcast(window, cfg.broadcast_row_limit)
     return (classified.join(w, "extraction_date")
             .where(F.col("entry_date").between(F.col("week_start"), F.col("week_end"))))
 
@@ -244,9 +261,10 @@ def import_parts(t: SourceTables, cfg: PipelineConfig = DEFAULT_CONFIG) -> dict[
     """All intermediate tables of a full rebuild, sharing one plan."""
     catalog = extract_catalog(t.erp_lines, cfg)
     selection = extract_selection(catalog).cache()
+    batches = selection.select("extraction_date").distinct().count()
     classified = classified_postings(t, selection, cfg)
-    window = import_window(classified, selection)
-    windowed = in_window(classified, window, cfg)
+    window = import_window(team_entry_dates(t, selection, cfg), selection)
+    windowed = in_window(classified, window, cfg, batches)
     invoices = finish_invoices(dedup_postings(windowed))
     return {"catalog": catalog, "selection": selection, "classified": classified,
             "window": window, "windowed": windowed, "invoices": invoices}
@@ -264,8 +282,8 @@ def batch_reimport(t: SourceTables, extraction_date=None, cfg: PipelineConfig =
         selection = batch_selection(catalog, F.lit(extraction_date).cast("date"))
     selection = selection.cache()
     classified = classified_postings(t, selection, cfg)
-    window = import_window(classified, selection)
-    invoices = finish_invoices(dedup_postings(in_window(classified, window, cfg)))
+    window = import_window(team_entry_dates(t, selection, cfg), selection)
+    invoices = finish_invoices(dedup_postings(in_window(classified, window, cfg, 1)))
     return {"selection": selection, "window": window, "invoices": invoices,
             "ledger": import_ledger(selection, window, invoices)}
 
