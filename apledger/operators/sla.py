@@ -230,11 +230,15 @@ def _email_key(df: DataFrame) -> Column:
     return F.when(F.col("given_email_key") != "", F.col("given_email_key")).otherwise(hash_key("email_", ident, 24))
 
 
-def snapshot_import(snapshot_rows: DataFrame) -> dict[str, DataFrame]:
-    """File statuses and the six normalised tables built from the applied files."""
+def snapshot_files(snapshot_rows: DataFrame, materialise=cut_lineage) -> dict[str, DataFrame]:
+    """Per-file status (valid, rejected, skipped) and the normalised rows of every valid file.
+
+    Rows keep their file name; within a file the last row per key wins.
+    Which valid file is applied is decided later, across files.
+    """
     routed = route(snapshot_rows)
     # Every list reads the same header/value pivot; materialise it once.
-    values = cut_lineage(field_values(routed))
+    values = materialise(field_values(routed))
     typed = {name: normalise_list(values, name) for name in LIST_NAMES}
     row_errors = None
     for name, df in typed.items():
@@ -244,22 +248,40 @@ def snapshot_import(snapshot_rows: DataFrame) -> dict[str, DataFrame]:
     files = routed.groupBy("file_name", "mailbox", "list_name").agg(F.count(F.lit(1)).alias("rows"))
     files = files.join(per_file_err, "file_name", "left")
     valid = F.col("list_name").isNotNull() & F.col("reason").isNull()
-    latest = F.max(F.when(valid, F.col("file_name"))).over(Window.partitionBy("mailbox", "list_name"))
     status = (F.when(F.col("list_name").isNull(), F.lit("skipped"))
-              .when(~valid, F.lit("rejected"))
-              .when(F.col("file_name") == latest, F.lit("applied"))
-              .otherwise(F.lit("superseded")))
+              .when(~valid, F.lit("rejected")).otherwise(F.lit("valid")))
     statuses = files.select("file_name", "mailbox", "list_name", status.alias("status"), "rows",
                             F.when(F.col("list_name").isNotNull() & ~valid, F.col("reason")).alias("reason"))
-    applied = statuses.where(F.col("status") == "applied").select("file_name")
+    good = statuses.where(F.col("status") == "valid").select("file_name")
     out = {"status": statuses}
     for name, df in typed.items():
-        out[TABLE_OF_LIST[name]] = df.join(applied, "file_name", "left_semi").drop("_error")
+        out[TABLE_OF_LIST[name]] = df.join(good, "file_name", "left_semi").drop("_error")
     out.update(_finish_tables(out))
     return out
 
 
+def apply_latest(files: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Per (mailbox, list) the valid file with the greatest name replaces the table."""
+    st = files["status"]
+    latest = F.max(F.when(F.col("status") == "valid", F.col("file_name"))).over(Window.partitionBy("mailbox", "list_name"))
+    status = (F.when(F.col("status") != "valid", F.col("status"))
+              .when(F.col("file_name") == latest, F.lit("applied")).otherwise(F.lit("superseded")))
+    statuses = st.withColumn("status", status)
+    applied = statuses.where(F.col("status") == "applied").select("file_name")
+    out = {"status": statuses}
+    for name in TABLE_OF_LIST.values():
+        out[name] = files[name].join(applied, "file_name", "left_semi").drop("file_name")
+    return out
+
+
+def snapshot_import(snapshot_rows: DataFrame) -> dict[str, DataFrame]:
+    """File statuses and the six normalised tables built from the applied files."""
+    return apply_latest(snapshot_files(snapshot_rows))
+
+
 def _last_per_key(df: DataFrame, key: list[str], cols: list[str]) -> DataFrame:
+    """Last row (by row_no) per key within each file; the result keeps file_name."""
+    key = ["file_name"] + key
     last = df.groupBy(*key).agg(F.max_by(F.struct(*[c for c in cols if c not in key]), F.col("row_no")).alias("x"))
     return last.select(*key, *[F.col(f"x.{c}").alias(c) for c in cols if c not in key])
 
@@ -293,14 +315,16 @@ def _finish_tables(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
              .withColumn("oldest_received_at", F.col("oldest_received_at.ts")))
     audit_cols = ["mailbox", "folder_path", "last_seen_at", "oldest_received_at", "open_count", "source_updated_at"]
     return {
-        "sla_email_table": _last_per_key(email.select(*email_cols, "row_no"), ["mailbox", "email_key"], email_cols),
-        "sla_action_table": _last_per_key(act.select(*act_cols, "row_no"), ["mailbox", "action_key"], act_cols),
-        "sla_weekly_owner_table": _last_per_key(weekly.select(*weekly_cols, "row_no"),
+        "sla_email_table": _last_per_key(email.select("file_name", *email_cols, "row_no"), ["mailbox", "email_key"], email_cols),
+        "sla_action_table": _last_per_key(act.select("file_name", *act_cols, "row_no"), ["mailbox", "action_key"], act_cols),
+        "sla_weekly_owner_table": _last_per_key(weekly.select("file_name", *weekly_cols, "row_no"),
                                                 ["mailbox", "week_start", "owner"], weekly_cols),
-        "sla_folder_daily_table": _last_per_key(t["sla_folder_daily_table"].select(*daily_cols, "row_no"),
+        "sla_folder_daily_table": _last_per_key(t["sla_folder_daily_table"].select("file_name", *daily_cols, "row_no"),
                                                 ["mailbox", "snapshot_date", "folder_path"], daily_cols),
-        "sla_folder_summary_table": _last_per_key(fast.select(*fast_cols, "row_no"), ["mailbox", "folder_path"], fast_cols),
-        "sla_folder_audit_table": _last_per_key(audit.select(*audit_cols, "row_no"), ["mailbox", "folder_path"], audit_cols),
+        "sla_folder_summary_table": _last_per_key(fast.select("file_name", *fast_cols, "row_no"), ["mailbox", "folder_path"],
+                                                  fast_cols),
+        "sla_folder_audit_table": _last_per_key(audit.select("file_name", *audit_cols, "row_no"), ["mailbox", "folder_path"],
+                                                audit_cols),
     }
 
 
