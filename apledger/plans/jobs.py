@@ -8,6 +8,7 @@ from apledger.operators import changes, ingest, productivity, reassign, sla, sum
 from apledger.operators.ordering import with_positions
 from pyspark.sql import functions as F
 from apledger.operators import audit, detail
+from apledger.plans import orchestration
 from apledger.plans.pipeline import Pipeline
 from apledger.plans.storage import InvoiceStore
 from apledger.session import run_dir
@@ -397,3 +398,21 @@ def text_audit(spark: SparkSession, root: str) -> DataFrame:
 def canonical_records(spark: SparkSession, root: str) -> DataFrame:
     """The invoice detail export mapped to the canonical record layout."""
     return audit.canonical_records(summaries.invoice_detail(Pipeline(spark, root).invoices))
+
+
+# Composed runs ------------------------------------------------------------------
+
+def daily_run(spark: SparkSession, root: str) -> DataFrame:
+    """Latest batch import, reassignment, correction folds, export and archive plan; one row per step."""
+    return orchestration.daily_run(Pipeline(spark, root), run_dir(spark, "daily_run"))
+
+
+def productivity_export(spark: SparkSession, root: str) -> DataFrame:
+    """Serving tables of the productivity dashboard; one row per table written."""
+    return orchestration.productivity_export(Pipeline(spark, root), run_dir(spark, "productivity_export"))
+
+
+def sla_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """The whole SLA report written as tables; returns the headline row."""
+    p = Pipeline(spark, root)
+    return orchestration.sla_dashboard(p.sla_report(), p.sla, run_dir(spark, "sla_dashboard"))
