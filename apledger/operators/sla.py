@@ -239,7 +239,8 @@ def snapshot_files(snapshot_rows: DataFrame, materialise=cut_lineage) -> dict[st
     routed = route(snapshot_rows)
     # Every list reads the same header/value pivot; materialise it once.
     values = materialise(field_values(routed))
-    typed = {name: normalise_list(values, name) for name in LIST_NAMES}
+    # Statuses and tables both read each typed list; materialise each once.
+    typed = {name: materialise(normalise_list(values, name)) for name in LIST_NAMES}
     row_errors = None
     for name, df in typed.items():
         part = df.select("file_name", "_error")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from apledger.config import DEFAULT_CONFIG, PipelineConfig
 from apledger.operators import changes, ingest, productivity, reassign, sla, summaries
-from apledger.session import cut_lineage
+from apledger.session import cut_lineage, session_conf
 from apledger.sources.tables import SourceTables
 
 
@@ -138,8 +138,12 @@ class Pipeline:
     @cached_property
     def sla(self) -> dict[str, DataFrame]:
         """Snapshot file statuses and the six SLA tables, materialised once."""
-        parts = sla.snapshot_import(self.tables.sla_snapshot_rows)
-        return {name: cut_lineage(df) for name, df in parts.items()}
+        # The normalising projection of a snapshot list is wider than one
+        # generated method may be; running it interpreted avoids compiling
+        # it again and again only to fall back.
+        with session_conf(self.spark, spark__sql__codegen__wholeStage="false"):
+            parts = sla.snapshot_import(self.tables.sla_snapshot_rows)
+            return {name: cut_lineage(df) for name, df in parts.items()}
 
     def sla_report(self, as_of=None) -> "sla.SlaReport":
         return sla.SlaReport(self.sla, as_of or self.cfg.sla_as_of, self.cfg)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +57,23 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/apledger/{job}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def session_conf(spark: SparkSession, **settings: str):
+    """Temporarily change SQL settings for the plans executed inside the block."""
+    keys = {k.replace("__", "."): v for k, v in settings.items()}
+    old = {k: spark.conf.get(k, None) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame reliably in the shared folder and drop its lineage."""
     shared_dir(df.sparkSession)
