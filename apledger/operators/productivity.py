@@ -318,7 +318,7 @@ def target_attainment(credited: DataFrame, roster: DataFrame, working: DataFrame
     batches = credited.select("extraction_date").distinct()
     active = roster.where(F.col("is_active")).select("member", "daily_target")
     per = credited.groupBy("extraction_date", "member").agg(F.sum("total").alias("credited"))
-    members = [r.member for r in active.select("member").collect()]
+    members = roster_members(active)
     grid = batches.withColumn("member", F.explode(F.array(*[F.lit(m) for m in members]))) if members else \
         batches.withColumn("member", F.lit(None).cast("string")).where(F.lit(False))
     j = (grid.join(active, "member").join(per, ["extraction_date", "member"], "left")
