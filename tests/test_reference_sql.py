@@ -5,7 +5,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from apledger.operators import ingest_sql
+from apledger.operators import ingest_sql, summaries_sql
 from apledger.plans import jobs
 
 TABLES = ("erp_lines", "user_map", "team_roster", "company_codes", "doc_type_labels", "upload_rules")
@@ -19,6 +19,10 @@ CASES = {
     "unknown_users": ingest_sql.UNKNOWN_USERS_SQL,
     "unknown_doc_types": ingest_sql.UNKNOWN_DOC_TYPES_SQL,
     "member_roster": ingest_sql.MEMBER_ROSTER_SQL,
+    "doc_type_summary": summaries_sql.DOC_TYPE_SUMMARY_SQL,
+    "trend_weekly": summaries_sql.TREND_WEEKLY_SQL,
+    "doc_type_breakdown": summaries_sql.DOC_TYPE_BREAKDOWN_SQL,
+    "import_reconciliation": summaries_sql.IMPORT_RECONCILIATION_SQL,
 }
 
 
