@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from apledger.llm.bpe import encode_and_decode
 from apledger.llm.exact import exact_groups, fold_case
+from apledger.llm.langid import predict_language, train_language_filters
 from apledger.llm.mixing import mix, word_count
+from apledger.llm.secrets import RULES, scan_versions, span_text
 from apledger.llm.sharding import assign_shards, rendezvous_shard
 from apledger.llm.tables import stored
+from apledger.session import run_dir
 
 SHARDS = 24
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -38,3 +44,32 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     sized = stored(documents(spark, folder).select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
     return mix(sized, SOURCE_WEIGHTS).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the documents hold passwords, access keys and long hexadecimal strings."""
+    found = scan_versions(documents(spark, folder), "doc_id", "text", run_dir(spark, "secret-ledger"))
+    of_kind = lambda n: F.size(F.filter("spans", lambda s: s["rule"] == n)).cast("long")
+    return found.select("doc_id", *[of_kind(n).alias(f"n_{r.kind}") for n, r in enumerate(RULES)],
+                        F.sha2(span_text(F.col("spans")), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
+
+
+def word_bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Token counts of the documents, with digests of their ids and of the text these decode to."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = encode_and_decode(documents(spark, folder), "doc_id", "text", tokenizer)
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def held_out() -> Column:
+    """The quarter of the documents from which no language is learned."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from the labels of three quarters of them."""
+    docs = documents(spark, folder)
+    filters = train_language_filters(docs.where(~held_out()), "doc_id", "text", "lang")
+    return (predict_language(docs.select("doc_id", "text"), "text", filters)
+            .select("doc_id", held_out().alias("held_out"), "lang_pred", "score"))
