@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 import unicodedata
 from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
 from apledger.llm.tables import bounded_batches, slices
@@ -18,9 +18,11 @@ from apledger.llm.tables import bounded_batches, slices
 NO_RANK = np.iinfo(np.int64).max
 #: Distinct chunks whose ids a worker remembers before it starts afresh.
 REMEMBERED = 300_000
+#: Unicode white space as the inside of a character class.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Separators that str.split() knows but the tokenizer treats as text.
 _CONTROLS = re.compile("[\x1c-\x1f]")
-_SPACES = regex.compile(r"\p{White_Space}+")
+_SPACES = re.compile(f"[{SPACE}]+")
 
 
 def byte_characters() -> list[str]:
@@ -34,6 +36,13 @@ def byte_characters() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
+def category_ranges(major: str) -> str:
+    """All characters of a Unicode category such as L or N, as the inside of a character class."""
+    inside = np.array([unicodedata.category(chr(i))[0] == major for i in range(sys.maxunicode + 1)])
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    return "".join(f"\\U{first:08x}-\\U{end - 1:08x}" for first, end in edges.reshape(-1, 2))
+
+
 class WordBpe:
     """The tokenizer of a ``tokenizers`` JSON file that holds a byte-level BPE with a word-end suffix.
 
@@ -48,7 +57,10 @@ class WordBpe:
         split = spec["pre_tokenizer"]["pretokenizers"][0]
         if spec["decoder"] or not self._end or not split["invert"] or model["unk_token"]:
             raise ValueError("only byte-level BPE with a word-end suffix and without a decoder is supported")
-        self._words = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
+        words = split["pattern"]["Regex"].replace(r"\s", SPACE)
+        for major in "LN":
+            words = words.replace(rf"\p{{{major}}}", category_ranges(major))
+        self._words = re.compile(words)
         letters = byte_characters()
         self._inner = np.array([vocab[c] for c in letters])
         self._last = np.array([vocab[c + self._end] for c in letters])

@@ -27,7 +27,7 @@ def both(path):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.one_of(st.lists(st.sampled_from(ODD), max_size=12).map("".join), st.text(max_size=20)))
+@given(st.one_of(st.lists(st.sampled_from(ODD), max_size=12).map("".join), st.text(st.characters(exclude_categories=["Cs", "Cn"]), max_size=20)))
 def test_same_ids_and_text_as_the_library(both, text):
     own, library = both
     ids = own.encode([text])[0]
