@@ -35,8 +35,8 @@ def exact_groups(records: DataFrame, key: str, content: Column, largest: bool =
     """
     best = F.max if largest else F.min
     rows = records.select(F.col(key).alias("id"), content.alias("content")).withColumn("mark", F.xxhash64("content"))
-    common = (rows.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > RUN_ROWS)
-              .select("mark", F.ceil(F.col("n") / RUN_ROWS).alias("runs")))
+    common = stored(rows.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > RUN_ROWS)
+                    .select("mark", F.ceil(F.col("n") / RUN_ROWS).alias("runs")), "exact-common")
     run = F.coalesce(F.pmod(F.xxhash64("id"), F.col("runs")), F.lit(0)).alias("run")
     order = ["lead", "mark", "run"]
     runs = stored(

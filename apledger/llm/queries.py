@@ -13,6 +13,7 @@ from apledger.llm.langid import predict_language, train_language_filters
 from apledger.llm.mixing import mix, word_count
 from apledger.llm.secrets import RULES, scan_versions, span_text
 from apledger.llm.sharding import assign_shards, rendezvous_shard
+from apledger.llm.simhash import simhash_groups
 from apledger.llm.tables import stored
 from apledger.session import run_dir
 
@@ -73,3 +74,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     filters = train_language_filters(docs.where(~held_out()), "doc_id", "text", "lang")
     return (predict_language(docs.select("doc_id", "text"), "text", filters)
             .select("doc_id", held_out().alias("held_out"), "lang_pred", "score"))
+
+
+def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of the documents: fingerprints of 3-word shingles that differ in 3 bits at most."""
+    groups = simhash_groups(documents(spark, folder), "doc_id", "text", words=3, distance=3)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
