@@ -15,6 +15,7 @@ from apledger.llm.secrets import RULES, scan_versions, span_text
 from apledger.llm.sharding import assign_shards, rendezvous_shard
 from apledger.llm.simhash import simhash_groups
 from apledger.llm.tables import stored
+from apledger.session import run_dirfrom apledger.llm.tokencount import count_tokens, ranked_pieces
 from apledger.session import run_dir
 
 SHARDS = 24
@@ -80,3 +81,9 @@ def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the documents: fingerprints of 3-word shingles that differ in 3 bits at most."""
     groups = simhash_groups(documents(spark, folder), "doc_id", "text", words=3, distance=3)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def unigram_token_counts(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """How many unigram pieces each document has, for planning training budgets."""
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return count_tokens(documents(spark, folder), "doc_id", "text", ranked_pieces(model))
