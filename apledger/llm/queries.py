@@ -15,7 +15,7 @@ from apledger.llm.secrets import RULES, scan_versions, span_text
 from apledger.llm.sharding import assign_shards, rendezvous_shard
 from apledger.llm.simhash import simhash_groups
 from apledger.llm.tables import stored
-from apledger.session import run_dirfrom apledger.llm.tokencount import count_tokens, ranked_pieces
+from apledger.llm.tokencount import count_tokens, ranked_pieces
 from apledger.session import run_dir
 
 SHARDS = 24
