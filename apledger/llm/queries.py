@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apledger.llm.bpe import encode_and_decode
+from apledger.llm.embeddings import near_duplicate_embeddings
 from apledger.llm.exact import exact_groups, fold_case
 from apledger.llm.langid import predict_language, train_language_filters
 from apledger.llm.mixing import mix, word_count
@@ -87,3 +88,8 @@ def unigram_token_counts(spark: SparkSession, folder: str, model: str | None = N
     """How many unigram pieces each document has, for planning training budgets."""
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return count_tokens(documents(spark, folder), "doc_id", "text", ranked_pieces(model))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of the embeddings, by cosine in double precision."""
+    return near_duplicate_embeddings(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id", "embedding", threshold=0.95)

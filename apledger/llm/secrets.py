@@ -96,8 +96,8 @@ def scan_versions(versions: DataFrame, key: str, text: str, ledger_path: str) ->
     spark = versions.sparkSession
     current = lambda: read_ledger(spark, ledger_path).where(F.col("rules_version") == RULES_VERSION)
     addressed = stored(versions.select(F.col(key).alias("key"), content_address(F.col(text)).alias("blob")), "secret-versions")
-    carriers = (addressed.join(current().select("blob"), "blob", "left_anti")
-                .groupBy("blob").agg(F.min("key").alias("key")))
+    carriers = (addressed.groupBy("blob").agg(F.min("key").alias("key"))
+                .join(current().select("blob"), "blob", "left_anti"))
     # Only these keys are held in memory for the join; the texts stream past them unsorted.
     contents = (versions.select(F.col(key).alias("key"), F.col(text).alias("text"), content_address(F.col(text)).alias("blob"))
                 .alias("v").join(carriers.hint("shuffle_hash").alias("c"),
