@@ -12,6 +12,7 @@ from apledger.llm.embeddings import near_duplicate_embeddings
 from apledger.llm.exact import exact_groups, fold_case
 from apledger.llm.langid import predict_language, train_language_filters
 from apledger.llm.mixing import mix, word_count
+from apledger.llm.passages import remove_repeats
 from apledger.llm.secrets import RULES, scan_versions, span_text
 from apledger.llm.sharding import assign_shards, rendezvous_shard
 from apledger.llm.simhash import simhash_groups
@@ -93,3 +94,11 @@ def unigram_token_counts(spark: SparkSession, folder: str, model: str | None = N
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the embeddings, by cosine in double precision."""
     return near_duplicate_embeddings(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id", "embedding", threshold=0.95)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of the documents without strings of 400 bytes that occur more than once."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return (remove_repeats(documents(spark, folder), "doc_id", "text", length=400)
+            .select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                    F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")))
