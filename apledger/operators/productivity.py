@@ -2,14 +2,17 @@
 
 A slice is one (extraction_date, channel).  Buckets are exact grouped counts;
 the zero buckets of roster members who posted nothing come from exploding
-the bounded roster list per slice date.  Credit transfers are a sequential,
-capped allocation, so they run per slice in ``applyInPandas`` over the
-already aggregated buckets (roster x days x dimensions, never raw rows);
-slices without overrides bypass Python entirely.
+the roster per slice date.  Credit transfers depend on each other's order, so
+they run per slice in ``applyInPandas`` over the already aggregated buckets
+(roster x days x dimensions, never raw rows); slices without overrides bypass
+Python entirely.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,12 +31,9 @@ def channel_of(is_csv: Column, cfg: PipelineConfig = DEFAULT_CONFIG) -> Column:
     return expr
 
 
-def roster_members(roster: DataFrame, limit: int = 100_000) -> list[str]:
-    """The roster as a list; it is a bounded dimension, checked before collecting."""
-    n = roster.count()
-    if n > limit:
-        raise ValueError(f"roster of {n} members exceeds the supported bound of {limit}")
-    return sorted(r.member for r in roster.select("member").collect())
+def each_member(roster: DataFrame) -> Column:
+    """One row per roster member, for grids that list everyone; the roster stays on the executors."""
+    return F.explode(roster.select(F.array_sort(F.collect_set("member"))).scalar())
 
 
 def slice_rows(invoices: DataFrame, ledger: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -63,9 +63,9 @@ def _buckets(rows: DataFrame, keys: list[str]) -> DataFrame:
             .withColumn("by_doc_type", F.coalesce(F.col("by_doc_type"), F.expr(EMPTY_MAP))))
 
 
-def _with_zero_grid(buckets: DataFrame, frame: DataFrame, keys: list[str], members: list[str]) -> DataFrame:
+def _with_zero_grid(buckets: DataFrame, frame: DataFrame, keys: list[str], roster: DataFrame) -> DataFrame:
     """Every roster member on every row of ``frame``; members without a bucket get zeros."""
-    grid = frame.withColumn("member", F.explode(F.array(*[F.lit(m) for m in members])))
+    grid = frame.withColumn("member", each_member(roster))
     j = grid.join(buckets, keys + ["member"], "left")
     return j.select(*keys, "member",
                     F.coalesce(F.col("total"), F.lit(0)).cast("long").alias("total"),
@@ -75,18 +75,18 @@ def _with_zero_grid(buckets: DataFrame, frame: DataFrame, keys: list[str], membe
                     F.coalesce(F.col("credit_note_count"), F.lit(0)).cast("long").alias("credit_note_count"))
 
 
-def member_day_buckets(rows: DataFrame, members: list[str]) -> DataFrame:
+def member_day_buckets(rows: DataFrame, roster: DataFrame) -> DataFrame:
     keys = ["extraction_date", "channel", "entry_date"]
     b = _buckets(rows, keys + ["member"])
     frame = rows.select(*keys).distinct()
-    return _with_zero_grid(b, frame, keys, members)
+    return _with_zero_grid(b, frame, keys, roster)
 
 
-def member_week_buckets(rows: DataFrame, members: list[str]) -> DataFrame:
+def member_week_buckets(rows: DataFrame, roster: DataFrame) -> DataFrame:
     keys = ["extraction_date", "channel"]
     b = _buckets(rows, keys + ["member"])
     frame = rows.select(*keys).distinct()
-    return _with_zero_grid(b, frame, keys, members)
+    return _with_zero_grid(b, frame, keys, roster)
 
 
 def week_index(rows: DataFrame) -> DataFrame:
@@ -97,10 +97,9 @@ def week_index(rows: DataFrame) -> DataFrame:
                     F.greatest(F.lit(1), F.col("_days")).cast("int").alias("working_days"), "rows")
 
 
-def member_working_days(ledger: DataFrame, absences: DataFrame, members: list[str],
+def member_working_days(ledger: DataFrame, absences: DataFrame, roster: DataFrame,
                         cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    batches = ledger.select("extraction_date", "week_start").withColumn(
-        "member", F.explode(F.array(*[F.lit(m) for m in members])))
+    batches = ledger.select("extraction_date", "week_start").withColumn("member", each_member(roster))
     weight = F.when(F.col("type") == cfg.half_day_type, F.lit(0.5)).otherwise(F.lit(1.0)).cast("decimal(5,1)")
     per_week = absences.groupBy("week_start", "member").agg(F.sum(weight).alias("absence_days"))
     j = batches.join(per_week, ["week_start", "member"], "left")
@@ -116,6 +115,9 @@ _LONG_SCHEMA = ("extraction_date date, channel string, level string, entry_date
                 "dim string, key string, value long")
 
 
+_LONG_COLUMNS = [column.split()[0] for column in _LONG_SCHEMA.split(", ")]
+
+
 def _to_long(day_buckets: DataFrame) -> DataFrame:
     """Day buckets as (dim, key, value) rows: total, country entries and doc-type entries."""
     base = ["extraction_date", "channel", "entry_date", "member"]
@@ -125,84 +127,50 @@ def _to_long(day_buckets: DataFrame) -> DataFrame:
     return tot.unionByName(cty.select(*base, "dim", "key", "value")).unionByName(doc.select(*base, "dim", "key", "value"))
 
 
-def _make_transfer(members: frozenset[str], envoy_default_type: str):
-    def transfer(slice_key, buckets: pd.DataFrame, overrides: pd.DataFrame) -> pd.DataFrame:
-        if buckets.empty:
-            return pd.DataFrame(columns=["extraction_date", "channel", "level", "entry_date", "member", "dim", "key", "value"])
-        extraction_date, channel = slice_key
-        days: dict = {}
-        for r in buckets.itertuples(index=False):
-            b = days.setdefault((r.member, r.entry_date), {"t": 0, "c": {}, "d": {}})
-            if r.dim == "t":
-                b["t"] = int(r.value)
-            else:
-                b[r.dim][r.key] = int(r.value)
-        weeks: dict = {}
-        for (m, _), b in days.items():
-            w = weeks.setdefault(m, {"t": 0, "c": {}, "d": {}})
-            w["t"] += b["t"]
-            for dim in ("c", "d"):
-                for k, v in b[dim].items():
-                    w[dim][k] = w[dim].get(k, 0) + v
-        dates = sorted({d for (_, d) in days})
-
-        def available(b, country, doc):
-            if b is None:
-                return 0
-            a = b["t"]
-            if country:
-                a = min(a, b["c"].get(country, 0))
-            if doc:
-                a = min(a, b["d"].get(doc, 0))
-            return max(a, 0)
-
-        def move(src, dst, n, country, doc):
-            src["t"] -= n
-            dst["t"] += n
-            if country:
-                src["c"][country] = src["c"].get(country, 0) - n
-                dst["c"][country] = dst["c"].get(country, 0) + n
-            if doc:
-                src["d"][doc] = src["d"].get(doc, 0) - n
-                dst["d"][doc] = dst["d"].get(doc, 0) + n
-
-        ordered = overrides.sort_values(["week_start", "date", "work_type", "from_member", "to_member", "override_id"])
-        for o in ordered.itertuples(index=False):
-            giver, taker = o.from_member, o.to_member
-            if giver not in members or taker not in members or pd.isna(o.count) or int(o.count) <= 0:
-                continue
-            country = o.country if isinstance(o.country, str) and o.country.strip() else ""
-            doc = o.document_type if isinstance(o.document_type, str) and o.document_type.strip() else ""
-            if channel == "envoy" and not doc:
-                doc = envoy_default_type
-            gw = weeks.get(giver)
-            cap = available(gw, country, doc)
-            if cap <= 0:
-                continue
-            request = min(int(o.count), cap)
-            visit = [d for d in dates if d >= o.date] + [d for d in reversed(dates) if d < o.date]
-            remaining, moved = request, 0
-            for d in visit:
-                if remaining <= 0:
-                    break
-                n = min(remaining, available(days.get((giver, d)), country, doc))
-                if n > 0:
-                    dst = days.setdefault((taker, d), {"t": 0, "c": {}, "d": {}})
-                    move(days[(giver, d)], dst, n, country, doc)
-                    remaining -= n
-                    moved += n
-            tw = weeks.setdefault(taker, {"t": 0, "c": {}, "d": {}})
-            move(gw, tw, moved if moved > 0 else request, country, doc)
-
-        out = []
-        for level, items in (("day", days.items()), ("week", ((k, v) for k, v in weeks.items()))):
-            for key, b in items:
-                member, day = (key if level == "day" else (key, None))
-                out.append((extraction_date, channel, level, day, member, "t", "", b["t"]))
-                out += [(extraction_date, channel, level, day, member, "c", k, v) for k, v in b["c"].items()]
-                out += [(extraction_date, channel, level, day, member, "d", k, v) for k, v in b["d"].items()]
-        return pd.DataFrame(out, columns=["extraction_date", "channel", "level", "entry_date", "member", "dim", "key", "value"])
-    return transfer
+#: Order in which overrides of a slice apply.
+_OVERRIDE_ORDER = ["week_start", "date", "work_type", "from_member", "to_member", "override_id"]
+
+
+def _transfer_slice(key: tuple, buckets: pd.DataFrame, overrides: pd.DataFrame) -> pd.DataFrame:
+    """Move credited counts inside one slice.
+
+    Every (member, dimension, value) has one row of counts over the slice's
+    dates and one that marks the dates with an entry.  A transfer takes the
+    lowest of the rows it touches as what each date can give, adds these up in
+    the order in which dates are asked, and cuts the sum at the request.
+    What no date can give moves in the week only.
+    """
+    if buckets.empty:
+        return buckets.assign(level="").reindex(columns=_LONG_COLUMNS)
+    dates = np.sort(buckets["entry_date"].unique())
+    counts = defaultdict(lambda: np.zeros(len(dates), np.int64))
+    entered = defaultdict(lambda: np.zeros(len(dates), bool))
+    week_only = defaultdict(int)
+    for cell, rows in buckets.groupby(["member", "dim", "key"]):
+        at = np.searchsorted(dates, rows["entry_date"])
+        counts[cell][at], entered[cell][at] = rows["value"], True
+    for o in overrides.sort_values(_OVERRIDE_ORDER).itertuples(index=False):
+        values = [("t", ""), *((dim, v) for dim, v in (("c", o.country), ("d", o.document_type)) if v)]
+        giver, taker = ([(member, *v) for v in values] for member in (o.from_member, o.to_member))
+        request = min(o.count, *(counts[c].sum() + week_only[c] for c in giver))
+        if request <= 0:
+            continue
+        first = np.searchsorted(dates, o.date)
+        asked = np.concatenate((np.arange(first, len(dates)), np.arange(first)[::-1]))
+        can_give = np.maximum(0, np.min([counts[c] for c in giver], axis=0))[asked]
+        moved = np.zeros(len(dates), np.int64)
+        moved[asked] = np.diff(np.minimum(np.cumsum(can_give), request), prepend=0)
+        for given, taken in zip(giver, taker):
+            counts[given] = counts[given] - moved
+            counts[taken] = counts[taken] + moved
+            entered[taken] = entered[taken] | (moved > 0)
+            if not moved.any():
+                week_only[given] -= request
+                week_only[taken] += request
+    result = [(*key, "week", None, *cell, counts[cell].sum() + week_only[cell])
+              for cell in counts if entered[cell].any() or cell in week_only]
+    result += [(*key, "day", dates[at], *cell, counts[cell][at]) for cell in counts for at in np.flatnonzero(entered[cell])]
+    return pd.DataFrame(result, columns=_LONG_COLUMNS)
 
 
 def _from_long(long: DataFrame, keys: list[str]) -> DataFrame:
@@ -215,11 +183,20 @@ def _from_long(long: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def credit_transfer(day_buckets: DataFrame, week_buckets: DataFrame, index: DataFrame, overrides: DataFrame,
-                    members: list[str], cfg: PipelineConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
-    """(weekly buckets, day buckets) after applying live credit overrides to each slice."""
+                    roster: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
+    """(weekly buckets, day buckets) after applying live credit overrides to each slice.
+
+    Overrides count only between members of the roster.
+    """
     slices = index.select("extraction_date", "channel", "week_start")
-    ovr = overrides.select("override_id", F.col("week_start").alias("o_week_start"), "date", "work_type",
-                           "from_member", "to_member", "count", "country", "document_type")
+    named = lambda c: F.when(F.trim(c) != "", F.col(c)).otherwise(F.lit(""))
+    doc_type = F.when((F.col("work_type") == "envoy") & (F.coalesce(named("document_type"), F.lit("")) == ""),
+                      F.lit(cfg.portal_type)).otherwise(named("document_type"))
+    ovr = overrides.where(F.col("count") > 0).select(
+        "override_id", F.col("week_start").alias("o_week_start"), "date", "work_type", "from_member", "to_member", "count",
+        F.coalesce(named("country"), F.lit("")).alias("country"), F.coalesce(doc_type, F.lit("")).alias("document_type"))
+    for side in ("from_member", "to_member"):
+        ovr = ovr.join(roster.select(F.col("member").alias(side)), side, "left_semi")
     per_slice = slices.join(ovr, (F.col("week_start") == F.col("o_week_start"))
                             & (F.col("channel") == F.col("work_type"))).select(
         "extraction_date", "channel", "week_start", "date", "work_type", "from_member", "to_member", "count",
@@ -227,13 +204,12 @@ def credit_transfer(day_buckets: DataFrame, week_buckets: DataFrame, index: Data
     touched = per_slice.select("extraction_date", "channel").distinct()
     day_in = day_buckets.join(touched, ["extraction_date", "channel"], "left_semi")
     long = _to_long(day_in.where((F.col("total") != 0) | (F.size("by_country") > 0) | (F.size("by_doc_type") > 0)))
-    fn = _make_transfer(frozenset(members), cfg.portal_type)
     # Fresh column references on both sides: they share lineage with the index.
     long = long.select(*[F.col(c).alias(c) for c in long.columns])
     per_slice = per_slice.select(*[F.col(c).alias(c) for c in per_slice.columns])
     moved = (long.groupBy("extraction_date", "channel")
              .cogroup(per_slice.groupBy("extraction_date", "channel"))
-             .applyInPandas(fn, _LONG_SCHEMA))
+             .applyInPandas(_transfer_slice, _LONG_SCHEMA))
     flags_w = week_buckets.select("extraction_date", "channel", "member", "reversal_count", "credit_note_count")
     flags_d = day_buckets.select("extraction_date", "channel", "entry_date", "member", "reversal_count", "credit_note_count")
     wk = _from_long(moved.where(F.col("level") == "week"), ["extraction_date", "channel", "member"])
@@ -318,9 +294,7 @@ def target_attainment(credited: DataFrame, roster: DataFrame, working: DataFrame
     batches = credited.select("extraction_date").distinct()
     active = roster.where(F.col("is_active")).select("member", "daily_target")
     per = credited.groupBy("extraction_date", "member").agg(F.sum("total").alias("credited"))
-    members = roster_members(active)
-    grid = batches.withColumn("member", F.explode(F.array(*[F.lit(m) for m in members]))) if members else \
-        batches.withColumn("member", F.lit(None).cast("string")).where(F.lit(False))
+    grid = batches.withColumn("member", each_member(active))
     j = (grid.join(active, "member").join(per, ["extraction_date", "member"], "left")
          .join(working, ["extraction_date", "member"], "left"))
     credited_c = F.coalesce(F.col("credited"), F.lit(0)).cast("long")

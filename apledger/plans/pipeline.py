@@ -102,21 +102,17 @@ class Pipeline:
 
     # Productivity -------------------------------------------------------------
 
-    @cached_property
-    def members(self) -> list[str]:
-        return productivity.roster_members(self.roster)
-
     @cached_property
     def slice_rows(self) -> DataFrame:
         return productivity.slice_rows(self.invoices, self.ledger, self.cfg)
 
     @cached_property
     def day_buckets(self) -> DataFrame:
-        return cut_lineage(productivity.member_day_buckets(self.slice_rows, self.members))
+        return cut_lineage(productivity.member_day_buckets(self.slice_rows, self.roster))
 
     @cached_property
     def week_buckets(self) -> DataFrame:
-        return cut_lineage(productivity.member_week_buckets(self.slice_rows, self.members))
+        return cut_lineage(productivity.member_week_buckets(self.slice_rows, self.roster))
 
     @cached_property
     def week_index(self) -> DataFrame:
@@ -124,13 +120,13 @@ class Pipeline:
 
     @cached_property
     def working_days(self) -> DataFrame:
-        return productivity.member_working_days(self.ledger, self.absences, self.members, self.cfg)
+        return productivity.member_working_days(self.ledger, self.absences, self.roster, self.cfg)
 
     @cached_property
     def credited(self) -> tuple[DataFrame, DataFrame]:
         """(weekly, daily) buckets after credit transfers."""
         weekly, daily = productivity.credit_transfer(self.day_buckets, self.week_buckets, self.week_index,
-                                                     self.credit["live"], self.members, self.cfg)
+                                                     self.credit["live"], self.roster, self.cfg)
         return cut_lineage(weekly), daily
 
     # Mailbox SLA ----------------------------------------------------------------

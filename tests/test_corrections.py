@@ -5,6 +5,7 @@ All rows, members and change files below are made up for the tests.
 import datetime as dt
 import hashlib
 import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -66,7 +67,7 @@ def _override(spark, count, country, doc):
 
 
 def _transfer(spark, rows, override):
-    members = ["A", "B"]
+    members = spark.createDataFrame([("A",), ("B",)], "member string")
     sr = _slice_rows(spark, rows)
     day = productivity.member_day_buckets(sr, members)
     week = productivity.member_week_buckets(sr, members)
@@ -93,6 +94,37 @@ def test_transfer_moves_weekly_only_when_no_day_can_give(spark):
     assert sum(r.total for r in daily.where(F.col("member") == "B").collect()) == 0
 
 
+def _moved_one_by_one(rows, overrides):
+    """Totals per member after moving single credits, day by day."""
+    days = {}
+    for day, member, country, kind in rows:
+        days.setdefault((member, day), []).append((country, kind))
+    dates = sorted({r[0] for r in rows})
+    for _, giver, taker, count, start in overrides:
+        for day in [d for d in dates if d >= start] + [d for d in reversed(dates) if d < start]:
+            while count and days.get((giver, day)):
+                days.setdefault((taker, day), []).append(days[(giver, day)].pop())
+                count -= 1
+    return {k: len(v) for k, v in days.items() if v}
+
+
+def test_random_transfers_of_totals_match_single_moves(spark):
+    rnd = random.Random(4)
+    rows = [(rnd.randint(7, 13), rnd.choice("ABC"), "North", "KR") for _ in range(60)]
+    overrides = [(f"o{i}", *rnd.sample("ABC", 2), rnd.randint(1, 12), rnd.randint(7, 13)) for i in range(12)]
+    overrides.sort(key=lambda o: (o[4], o[1], o[2], o[0]))
+    members = spark.createDataFrame([("A",), ("B",), ("C",)], "member string")
+    live = spark.createDataFrame([(i, WEEK, dt.date(2026, 8, d), g, t, n, "manual", " ", None) for i, g, t, n, d in overrides],
+                                 "override_id string, week_start date, date date, from_member string, to_member string, "
+                                 "count int, work_type string, country string, document_type string")
+    sr = _slice_rows(spark, rows)
+    weekly, daily = productivity.credit_transfer(productivity.member_day_buckets(sr, members), productivity.member_week_buckets(sr, members),
+                                                 productivity.week_index(sr), live, members)
+    want = _moved_one_by_one(rows, overrides)
+    assert {(r.member, r.entry_date.day): r.total for r in daily.collect() if r.total} == want
+    assert {r.member: r.total for r in weekly.collect()} == {m: sum(n for (who, _), n in want.items() if who == m) for m in "ABC"}
+
+
 def _change_file(name, added=(), deleted=(), app="ap-workbench"):
     body = {"version": 1, "app": app, "created_by": "tester", "added": list(added), "deleted": list(deleted)}
     return (name, "processed", dt.datetime(2026, 8, 20), json.dumps(body))
@@ -120,7 +152,7 @@ def test_calendar_fold_last_event_wins_and_bad_file_is_rejected(spark):
     assert st["invoice_calendar_3.json"] == "valid"
     ledger = spark.createDataFrame([(ED, WEEK)], "extraction_date date, week_start date")
     absences = live.select("date", "member", "week_start", "type", "source")
-    wd = productivity.member_working_days(ledger, absences, ["A"]).first()
+    wd = productivity.member_working_days(ledger, absences, roster).first()
     assert float(wd.working_days) == 4.5
 
 
