@@ -57,8 +57,6 @@ class PipelineConfig:
     sla_as_of: datetime = datetime(2026, 12, 31, 12, 0, 0)
     # Words the text audit flags; callers supply their own list.
     deny_words: tuple[str, ...] = ("confidential", "password")
-    # Largest row count of a table that may be broadcast to every task.
-    broadcast_row_limit: int = 2_000_000
 
     def channel_name_of(self) -> dict[int, str]:
         return dict(self.channels)

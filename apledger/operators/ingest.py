@@ -1,9 +1,9 @@
 """Import of ERP extract rows into the invoice table.
 
 Plan shape: the distinct file paths (a partial aggregate over one column)
-give the small extract catalog; the chosen files are broadcast after a size
-check and joined to the rows; rows are cleaned, attributed through the
-broadcast user map, classified with column expressions, filtered to each
+give the small extract catalog; the chosen files are written down and joined
+to the rows; rows are cleaned, attributed through the user map, classified by
+the upload rules, filtered to each
 batch's detected entry-date window and de-duplicated by a grouped ``min``
 that combines map-side, so a hot key never gathers its rows in one task.
 """
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from apledger.config import DEFAULT_CONFIG, PipelineConfig
 from apledger.functions.cleaning import (
     clean_identifier, clean_user_id, parse_amount, parse_extract_date, strip_text)
-from apledger.sources.tables import SourceTables, checked_broadcast
+from apledger.session import stored
+from apledger.sources.tables import SourceTables
 
 STRING = "string"
 
@@ -98,46 +99,33 @@ def missing_systems(catalog: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) ->
 
 def selected_rows(erp_lines: DataFrame, selection: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Raw rows of the chosen files, tagged with their batch, system and folder."""
-    chosen = checked_broadcast(
-        selection.select("file_path", "drop_folder", "system", "extraction_date"), cfg.broadcast_row_limit)
+    chosen = selection.select("file_path", "drop_folder", "system", "extraction_date")
     return erp_lines.join(chosen, "file_path")
 
 
-def _upload_rule_lists(upload_rules: DataFrame, cfg: PipelineConfig):
-    """Upload rules are configuration: a bounded list turned into column expressions."""
-    n = upload_rules.count()
-    if n > 50_000:
-        raise ValueError(f"{n} upload rules exceed the supported bound of 50000")
-    rules = upload_rules.collect()
-    sessions = sorted({r.session_name.strip() for r in rules if r.rule_kind == "session" and r.session_name})
-    patterns = [r.vendor_pattern for r in sorted(rules, key=lambda r: r.rule_no)
-                if r.rule_kind == "vendor_pattern" and r.vendor_pattern]
-    pairs = sorted({(r.company_code, r.supplier_number) for r in rules
-                    if r.rule_kind == "supplier" and r.company_code and r.supplier_number})
-    prefixes = sorted({(r.company_code, r.supplier_number, r.reference_prefix) for r in rules
-                       if r.rule_kind == "supplier_prefix" and r.company_code and r.supplier_number
-                       and r.reference_prefix})
-    return sessions, patterns, pairs, prefixes
-
-
-def upload_flag(rows: DataFrame, upload_rules: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> Column:
-    """True when a cleaned posting matches any file-upload rule."""
-    sessions, patterns, pairs, prefixes = _upload_rule_lists(upload_rules, cfg)
-    conds = [F.lit(False)]
-    if sessions:
-        conds.append(strip_text(F.col("session_name")).isin(sessions))
-    vendor = F.lower(F.col("vendor_name"))
-    conds += [vendor.rlike(p) for p in patterns]
-    pair_key = F.concat_ws("\u0001", F.col("company_code"), F.col("supplier_number"))
-    if pairs:
-        conds.append(pair_key.isin([f"{c}\u0001{s}" for c, s in pairs]))
-    ref = strip_text(F.col("reference"))
-    for c, s, p in prefixes:
-        conds.append((F.col("company_code") == c) & (F.col("supplier_number") == s) & ref.startswith(p))
-    any_match = F.lit(False)
-    for c in conds:
-        any_match = any_match | F.coalesce(c, F.lit(False))
-    return any_match
+def with_upload_flag(rows: DataFrame, upload_rules: DataFrame) -> DataFrame:
+    """Add ``_upload``: whether a cleaned posting matches any file-upload rule.
+
+    Session and supplier rules are joined as tables, so there may be any
+    number of them.  Vendor patterns are regular expressions without a key to
+    join on; they become one expression.
+    """
+    kind = lambda name: upload_rules.where(F.col("rule_kind") == name)
+    sessions = (kind("session").select(strip_text(F.col("session_name")).alias("_session")).where("_session <> ''")
+                .distinct().withColumn("_by_session", F.lit(True)))
+    supplier = (F.col("rule_kind") == "supplier")
+    prefix = (F.col("rule_kind") == "supplier_prefix") & (F.col("reference_prefix") != "")
+    pairs = (upload_rules.where(supplier | prefix).where("company_code <> '' and supplier_number <> ''")
+             .groupBy("company_code", "supplier_number")
+             .agg(F.bool_or(supplier).alias("_whole"), F.collect_set(F.when(prefix, F.col("reference_prefix"))).alias("_prefixes")))
+    patterns = sorted(r[0] for r in kind("vendor_pattern").select("vendor_pattern").distinct().collect() if r[0])
+    by_vendor = F.lower("vendor_name").rlike("|".join(f"(?:{p})" for p in patterns)) if patterns else F.lit(False)
+    reference = strip_text(F.col("reference"))
+    by_supplier = F.col("_whole") | F.exists("_prefixes", lambda p: reference.startswith(p))
+    flag = [F.coalesce(c, F.lit(False)) for c in (F.col("_by_session"), by_vendor, by_supplier)]
+    return (rows.withColumn("_session", strip_text(F.col("session_name"))).join(sessions, "_session", "left")
+            .join(pairs, ["company_code", "supplier_number"], "left")
+            .withColumn("_upload", flag[0] | flag[1] | flag[2]).drop("_session", "_by_session", "_whole", "_prefixes"))
 
 
 def clean_rows(rows: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -161,22 +149,19 @@ def clean_rows(rows: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFra
 
 def attribute_owner(rows: DataFrame, user_map: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Keep rows whose (system, user_id) is mapped, adding the team member."""
-    users = checked_broadcast(user_map.select("system", "user_id", "team_member").distinct(),
-                              cfg.broadcast_row_limit)
+    users = user_map.select("system", "user_id", "team_member").distinct()
     return rows.join(users, ["system", "user_id"])
 
 
 def classify(rows: DataFrame, company_codes: DataFrame, upload_rules: DataFrame,
              cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add country, channel (is_csv) and reversal flag; rename file-uploaded 1H postings."""
-    companies = checked_broadcast(company_codes.select("company_code", "country").distinct(),
-                                  cfg.broadcast_row_limit)
+    companies = company_codes.select("company_code", "country").distinct()
     with_country = (rows.join(companies, "company_code", "left")
                     .withColumn("country", F.coalesce(F.col("country"), F.lit("Other"))))
-    is_upload = upload_flag(with_country, upload_rules, cfg)
-    is_csv = (F.when(is_upload, F.lit(1))
+    is_csv = (F.when(F.col("_upload"), F.lit(1))
               .when(F.col("document_type") == cfg.portal_type, F.lit(2)).otherwise(F.lit(0)))
-    out = with_country.withColumn("is_csv", is_csv.cast("int"))
+    out = with_upload_flag(with_country, upload_rules).withColumn("is_csv", is_csv.cast("int")).drop("_upload")
     out = out.withColumn("document_type", F.when(
         (F.col("document_type") == cfg.portal_type) & (F.col("is_csv") == 1), F.lit(cfg.file_upload_type)
     ).otherwise(F.col("document_type")))
@@ -223,15 +208,9 @@ def import_window(classified: DataFrame, batches: DataFrame) -> DataFrame:
                     F.when(nominal, nominal_hi).otherwise(F.col("hi")).alias("week_end")))
 
 
-def in_window(classified: DataFrame, window: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG,
-              batches: int | None = None) -> DataFrame:
-    """Rows whose entry date lies inside their batch window (bounds included).
-
-    The window has one row per batch; ``batches`` is that count when known.
-    """
-    w = F.broadcast(window) if batches is not None and batches <= cfg.broadcast_row_limit else \
-        checked_broadcast(window, cfg.broadcast_row_limit)
-    return (classified.join(w, "extraction_date")
+def in_window(classified: DataFrame, window: DataFrame) -> DataFrame:
+    """Rows whose entry date lies in the window of their batch."""
+    return (classified.join(window, "extraction_date")
             .where(F.col("entry_date").between(F.col("week_start"), F.col("week_end"))))
 
 
@@ -252,24 +231,6 @@ def finish_invoices(rows: DataFrame) -> DataFrame:
     return rows.withColumn("original_team_member", F.lit(None).cast(STRING)).select(*INVOICE_COLUMNS)
 
 
-def invoice_import(t: SourceTables, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Window-filtered, de-duplicated team postings of every batch (full rebuild)."""
-    return import_parts(t, cfg)["invoices"]
-
-
-def import_parts(t: SourceTables, cfg: PipelineConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
-    """All intermediate tables of a full rebuild, sharing one plan."""
-    catalog = extract_catalog(t.erp_lines, cfg)
-    selection = extract_selection(catalog).cache()
-    batches = selection.select("extraction_date").distinct().count()
-    classified = classified_postings(t, selection, cfg)
-    window = import_window(team_entry_dates(t, selection, cfg), selection)
-    windowed = in_window(classified, window, cfg, batches)
-    invoices = finish_invoices(dedup_postings(windowed))
-    return {"catalog": catalog, "selection": selection, "classified": classified,
-            "window": window, "windowed": windowed, "invoices": invoices}
-
-
 def batch_reimport(t: SourceTables, extraction_date=None, cfg: PipelineConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
     """Invoice rows and ledger row of one batch re-imported with incoming copies winning.
 
@@ -280,10 +241,10 @@ def batch_reimport(t: SourceTables, extraction_date=None, cfg: PipelineConfig =
         selection = batch_selection(catalog, catalog.select(F.max("extraction_date")).scalar())
     else:
         selection = batch_selection(catalog, F.lit(extraction_date).cast("date"))
-    selection = selection.cache()
+    selection = stored(selection, "selection")
     classified = classified_postings(t, selection, cfg)
-    window = import_window(team_entry_dates(t, selection, cfg), selection)
-    invoices = finish_invoices(dedup_postings(in_window(classified, window, cfg, 1)))
+    window = stored(import_window(team_entry_dates(t, selection, cfg), selection), "import-window")
+    invoices = stored(finish_invoices(dedup_postings(in_window(classified, window))), "batch")
     return {"selection": selection, "window": window, "invoices": invoices,
             "ledger": import_ledger(selection, window, invoices)}
 
@@ -324,7 +285,7 @@ def unknown_users(t: SourceTables, selection: DataFrame, threshold: int | None =
     threshold = cfg.unknown_user_threshold if threshold is None else threshold
     rows = selected_rows(t.erp_lines.select("file_path", "user_id"), selection, cfg).select(
         "extraction_date", "system", "file_path", clean_user_id(F.col("user_id")).alias("user_id"))
-    users = checked_broadcast(t.user_map.select("system", "user_id").distinct(), cfg.broadcast_row_limit)
+    users = t.user_map.select("system", "user_id").distinct()
     unmapped = rows.where(F.col("user_id") != "").join(users, ["system", "user_id"], "left_anti")
     return (unmapped.groupBy("extraction_date", "system", "file_path", "user_id")
             .agg(F.count(F.lit(1)).alias("row_count"))
@@ -335,7 +296,7 @@ def unknown_doc_types(t: SourceTables, selection: DataFrame, cfg: PipelineConfig
     """Document types of team rows (exact text) with no label, per batch."""
     rows = selected_rows(t.erp_lines.select("file_path", "user_id", "document_type"), selection, cfg)
     team = attribute_owner(rows.withColumn("user_id", clean_user_id(F.col("user_id"))), t.user_map, cfg)
-    labels = checked_broadcast(t.doc_type_labels.select("document_type").distinct(), cfg.broadcast_row_limit)
+    labels = t.doc_type_labels.select("document_type").distinct()
     return (team.where(F.col("document_type").isNotNull())
             .join(labels, "document_type", "left_anti")
             .groupBy("extraction_date", "document_type").agg(F.count(F.lit(1)).alias("row_count")))

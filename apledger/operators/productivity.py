@@ -152,7 +152,7 @@ def _transfer_slice(key: tuple, buckets: pd.DataFrame, overrides: pd.DataFrame)
     for o in overrides.sort_values(_OVERRIDE_ORDER).itertuples(index=False):
         values = [("t", ""), *((dim, v) for dim, v in (("c", o.country), ("d", o.document_type)) if v)]
         giver, taker = ([(member, *v) for v in values] for member in (o.from_member, o.to_member))
-        request = min(o.count, *(counts[c].sum() + week_only[c] for c in giver))
+        request = min(o.count, *(counts[c].sum() + week_only.get(c, 0) for c in giver))
         if request <= 0:
             continue
         first = np.searchsorted(dates, o.date)
@@ -167,7 +167,7 @@ def _transfer_slice(key: tuple, buckets: pd.DataFrame, overrides: pd.DataFrame)
             if not moved.any():
                 week_only[given] -= request
                 week_only[taken] += request
-    result = [(*key, "week", None, *cell, counts[cell].sum() + week_only[cell])
+    result = [(*key, "week", None, *cell, counts[cell].sum() + week_only.get(cell, 0))
               for cell in counts if entered[cell].any() or cell in week_only]
     result += [(*key, "day", dates[at], *cell, counts[cell][at]) for cell in counts for at in np.flatnonzero(entered[cell])]
     return pd.DataFrame(result, columns=_LONG_COLUMNS)

@@ -3,7 +3,7 @@
 Rules apply in sheet order and each sees the result of the previous one,
 but only rules of the same (week_start, company_code) interact.  A rule's
 rank inside that group is its step; step k applies every group's k-th rule
-at once as one broadcast join, so the number of passes is the longest rule
+at once as one join with few rules, so the number of passes is the longest rule
 chain of any group, not the number of rules, and no group is ever gathered
 into a single task or Python process.
 """
@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from apledger.config import DEFAULT_CONFIG, PipelineConfig
-from apledger.functions.cleaning import int_part, parse_day_first_or_iso, sheet_text
+from apledger.functions.cleaning import int_part, parse_day_first_or_iso, sheet_text, strip_text
 from apledger.functions.dates import weekday_sunday0
 from apledger.session import cut_lineage
-from apledger.sources.tables import checked_broadcast
 
 RULE_COLUMNS = ("workbook", "row_no", "week_start", "company_code", "scope", "supplier_number",
                 "from_member", "to_member", "weekdays", "invoice_count", "valid", "errors")
@@ -30,7 +29,7 @@ def _cell(i: int) -> Column:
 def _non_blank_rows(sheet_rows: DataFrame, sheet: str, first_row: int) -> DataFrame:
     return sheet_rows.where(
         (F.col("sheet") == sheet) & (F.col("row_no") >= first_row)
-        & F.exists(F.col("cells"), lambda c: F.coalesce(F.trim(c), F.lit("")) != ""))
+        & F.exists(F.col("cells"), lambda c: F.coalesce(strip_text(c), F.lit("")) != ""))
 
 
 def _member_flag(df: DataFrame, col: str, members: DataFrame, flag: str) -> DataFrame:
@@ -46,9 +45,8 @@ def validate_reassignment_rules(sheet_rows: DataFrame, team_roster: DataFrame, c
         _cell(1).alias("week_text"), _cell(2).alias("day"), _cell(3).alias("company_code"),
         _cell(4).alias("scope_text"), _cell(5).alias("supplier_number"), _cell(6).alias("from_member"),
         _cell(7).alias("to_member"), _cell(8).alias("count_text"))
-    members = checked_broadcast(team_roster.select("member").distinct(), cfg.broadcast_row_limit)
-    companies = checked_broadcast(company_codes.select("company_code").distinct()
-                                  .withColumn("_known_company", F.lit(True)), cfg.broadcast_row_limit)
+    members = team_roster.select("member").distinct()
+    companies = company_codes.select("company_code").distinct().withColumn("_known_company", F.lit(True))
     df = _member_flag(raw, "to_member", members, "_known_to")
     df = _member_flag(df, "from_member", members, "_known_from")
     df = df.join(companies, "company_code", "left")
@@ -71,13 +69,15 @@ def validate_reassignment_rules(sheet_rows: DataFrame, team_roster: DataFrame, c
         F.when((scope == "SUPPLIER") & (F.col("supplier_number") == ""), F.lit("scope SUPPLIER needs a supplier")),
         F.when(F.col("day") == "", F.lit("day is required"))
          .when(~full_week & ~list_ok, F.lit("day must be FULL WEEK or a list of Mon-Fri")),
+        F.when(int_part(F.col("count_text")).isNotNull() & int_part(F.col("count_text")).try_cast("int").isNull(),
+               F.lit("count is too large")),
     ))
     # Sunday = 0, so the position in Mon..Fri is the weekday number.
     weekdays = F.when(~full_week & list_ok, F.transform(day_items, lambda x: F.array_position(names, x).cast("int")))
     out = df.select(
         "workbook", "row_no", week.alias("week_start"), "company_code", scope.alias("scope"),
         "supplier_number", "from_member", "to_member", weekdays.alias("weekdays"),
-        int_part(F.col("count_text")).cast("int").alias("invoice_count"),
+        int_part(F.col("count_text")).try_cast("int").alias("invoice_count"),
         (F.size(errors) == 0).alias("valid"), errors.alias("errors"))
     if week_start is not None:
         out = out.where(F.col("week_start") == F.lit(week_start).cast("date"))
@@ -104,33 +104,45 @@ def _ranked_rules(rules: DataFrame) -> DataFrame:
 _ORDER = ("entry_date", "extraction_date", "file_path", "source_row")
 
 
+def _cut_at_cap(j: DataFrame, highest: int) -> DataFrame:
+    """Keep ``_c`` only for the first rows that a rule with a count may change.
+
+    Only matching rows of such rules are ranked.  The highest count of the
+    step is a constant, so every task drops what lies beyond it before the
+    rows of a company meet.
+    """
+    capped = F.coalesce(F.col("r_invoice_count") > 0, F.lit(False))
+    rank = F.row_number().over(Window.partitionBy("week_start", "company_code").orderBy(*_ORDER))
+    first = (j.where(F.col("_c") & capped).select("week_start", "company_code", *_ORDER, "r_invoice_count").withColumn("_n", rank)
+             .where(F.col("_n") <= highest).where(F.col("_n") <= F.col("r_invoice_count"))
+             .select("file_path", "source_row", F.lit(True).alias("_first")))
+    return (j.join(first, ["file_path", "source_row"], "left")
+            .withColumn("_c", F.col("_c") & (~capped | F.coalesce("_first", F.lit(False)))))
+
+
 def owner_reassignment(invoices: DataFrame, rules: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG,
                        checkpoint_every: int = 4) -> DataFrame:
     """Apply valid rules in (workbook, row_no) order to envoy invoices; row count is preserved."""
     ranked = _ranked_rules(rules).cache()
-    steps = ranked.agg(F.max("r_rank")).first()[0] or 0
+    highest_cap = dict(ranked.groupBy("r_rank").agg(F.max("r_invoice_count")).collect())
+    steps = len(highest_cap)
     if steps == 0:
         ranked.unpersist()
         return invoices
     groups = ranked.select("week_start", "company_code").distinct()
     in_groups = F.col("is_csv") == 2
     grp_keys = groups.withColumn("_grp", F.lit(True))
-    marked = invoices.join(checked_broadcast(grp_keys, cfg.broadcast_row_limit), ["week_start", "company_code"], "left")
+    marked = invoices.join(grp_keys, ["week_start", "company_code"], "left")
     marked = marked.withColumn("_grp", F.coalesce(F.col("_grp"), F.lit(False)) & in_groups)
     bypass = marked.where(~F.col("_grp")).drop("_grp")
     current = marked.where(F.col("_grp")).drop("_grp")
     cols = current.columns
     for k in range(1, steps + 1):
-        step_rules = checked_broadcast(ranked.where(F.col("r_rank") == k).drop("workbook", "row_no"),
-                                       cfg.broadcast_row_limit)
+        step_rules = ranked.where(F.col("r_rank") == k).drop("workbook", "row_no")
         j = current.join(step_rules, ["week_start", "company_code"], "left")
-        m = _rule_matches(F.col("team_member"))
-        j = j.withColumn("_m", m)
-        capped = F.col("r_invoice_count").isNotNull() & (F.col("r_invoice_count") > 0)
-        w = Window.partitionBy("week_start", "company_code", "_m").orderBy(*_ORDER)
-        j = j.withColumn("_n", F.when(F.col("_m") & capped, F.row_number().over(w)))
-        changed = F.col("_m") & (~capped | (F.col("_n") <= F.col("r_invoice_count")))
-        j = j.withColumn("_c", F.coalesce(changed, F.lit(False)))
+        j = j.withColumn("_c", F.coalesce(_rule_matches(F.col("team_member")), F.lit(False)))
+        if (highest_cap[k] or 0) > 0:
+            j = _cut_at_cap(j, highest_cap[k])
         j = (j.withColumn("original_team_member", F.when(F.col("_c") & F.col("original_team_member").isNull(),
                                                          F.col("team_member")).otherwise(F.col("original_team_member")))
               .withColumn("team_member", F.when(F.col("_c"), F.col("r_to_member")).otherwise(F.col("team_member"))))
@@ -146,7 +158,7 @@ def reassign_preview(invoices: DataFrame, rules: DataFrame, cfg: PipelineConfig
     ranked = _ranked_rules(rules)
     envoy = invoices.where(F.col("is_csv") == 2).select(
         "week_start", "company_code", "entry_date", "supplier_number", "team_member")
-    j = envoy.join(checked_broadcast(ranked, cfg.broadcast_row_limit), ["week_start", "company_code"])
+    j = envoy.join(ranked, ["week_start", "company_code"])
     counts = j.where(_rule_matches(F.col("team_member"))).groupBy("workbook", "row_no").agg(
         F.count(F.lit(1)).alias("matches"))
     out = ranked.select("workbook", "row_no", "r_invoice_count").join(counts, ["workbook", "row_no"], "left")

@@ -135,40 +135,23 @@ def route(snapshot_rows: DataFrame) -> DataFrame:
         .withColumn("list_name", lst)
 
 
-def alias_table(spark) -> DataFrame:
-    """(list_name, field, alias_key, priority) for every field of every list: the header spec as a table."""
-    rows = []
-    for list_name, fields in FIELDS_OF_LIST.items():
-        for f in fields:
-            rows += [(list_name, f.name, _normalise_alias(a), i) for i, a in enumerate(f.aliases)]
-        rows += [(list_name, "source_updated_at", _normalise_alias(a), i) for i, a in enumerate(SOURCE_UPDATED_ALIASES)]
-    seen, unique = set(), []
-    for r in rows:
-        if (r[0], r[1], r[2]) not in seen:
-            seen.add((r[0], r[1], r[2]))
-            unique.append(r)
-    return spark.createDataFrame(unique, "list_name string, field string, alias_key string, priority int")
-
-
-def field_values(routed: DataFrame) -> DataFrame:
-    """One wide row per snapshot row with the raw value of each spec field.
-
-    The first alias present wins, even if blank; among equal headers the
-    last one wins.  Absent fields are null.
+def with_headers(routed: DataFrame) -> DataFrame:
+    """Add the normalised headers of each row and their values, last header first."""
+    fields = F.reverse("fields")
+    return routed.where(F.col("list_name").isNotNull()).select(
+        "file_name", "mailbox", "list_name", "row_no", "file_modified_at",
+        F.transform(fields, lambda f: normalise_header(f["name"])).alias("headers"),
+        F.transform(fields, lambda f: F.coalesce(f["value"], F.lit(""))).alias("values"))
+
+
+def header_value(aliases: tuple[str, ...]) -> Column:
+    """The value under the first alias that a row has, even if blank; the last of equal headers counts.
+
+    Null if the row has none of them.
     """
-    pairs = routed.where(F.col("list_name").isNotNull()).select(
-        "file_name", "row_no", "list_name", F.posexplode("fields").alias("pos", "f"))
-    pairs = pairs.select("file_name", "row_no", "list_name", "pos",
-                         normalise_header(F.col("f").getField("name")).alias("alias_key"),
-                         F.col("f").getField("value").alias("v"))
-    aliases = F.broadcast(alias_table(routed.sparkSession))
-    hits = pairs.join(aliases, ["list_name", "alias_key"])
-    best = hits.groupBy("file_name", "row_no", "field").agg(
-        F.min_by(F.coalesce(F.col("v"), F.lit("")), F.struct(F.col("priority"), -F.col("pos"))).alias("v"))
-    names = sorted({f.name for fs in FIELDS_OF_LIST.values() for f in fs} | {"source_updated_at"})
-    wide = best.groupBy("file_name", "row_no").pivot("field", names).agg(F.first("v"))
-    return routed.select("file_name", "mailbox", "list_name", "row_no", "file_modified_at").join(
-        wide, ["file_name", "row_no"], "left")
+    known = F.array(*[F.lit(a) for a in dict.fromkeys(map(_normalise_alias, aliases))])
+    present = F.get(F.filter(known, lambda a: F.array_contains("headers", a)), F.lit(0))
+    return F.get("values", F.array_position("headers", present).cast("int") - 1)
 
 
 def _typed(field: Field) -> tuple[Column]:
@@ -184,7 +167,9 @@ def _typed(field: Field) -> tuple[Column]:
 def normalise_list(values: DataFrame, list_name: str) -> DataFrame:
     """Typed rows of one list with a per-row error (null when the row is valid)."""
     fields = FIELDS_OF_LIST[list_name]
-    r = values.where(F.col("list_name") == list_name)
+    r = values.where(F.col("list_name") == list_name).select(
+        "file_name", "mailbox", "row_no", "file_modified_at", *[header_value(f.aliases).alias(f.name) for f in fields],
+        header_value(SOURCE_UPDATED_ALIASES).alias("source_updated_at"))
     first = [_typed(f)[0].alias(f.name) for f in fields]
     upd_raw = clean_text(F.col("source_updated_at"))
     first.append(F.when(upd_raw != "", parse_snapshot_time(upd_raw)).alias("_upd"))
@@ -237,8 +222,7 @@ def snapshot_files(snapshot_rows: DataFrame, materialise=cut_lineage) -> dict[st
     Which valid file is applied is decided later, across files.
     """
     routed = route(snapshot_rows)
-    # Every list reads the same header/value pivot; materialise it once.
-    values = materialise(field_values(routed))
+    values = with_headers(routed)
     # Statuses and tables both read each typed list; materialise each once.
     typed = {name: materialise(normalise_list(values, name)) for name in LIST_NAMES}
     row_errors = None
@@ -368,6 +352,11 @@ def _days_hundredths(seconds: Column) -> Column:
     return F.when(seconds < 0, F.lit(0)).otherwise(d).cast("decimal(12,2)")
 
 
+def _ceiling(part: Column, size: Column) -> Column:
+    """How many whole ``size`` cover ``part``; both are positive integers."""
+    return F.call_function("div", part + size - F.lit(1), size)
+
+
 class SlaReport:
     """All report figures for one SLA week over the normalised tables."""
 
@@ -417,10 +406,8 @@ class SlaReport:
         net = self.weekly.where(F.col("week_start") == F.lit(self.start)).agg(
             F.count(F.lit(1)).alias("n"), F.sum("net_change").alias("s"))
         gap = received - actioned
-        # Integer ceiling (a + b - 1) div b, exact for any sizes.
         people = F.when((gap > 0) & (actioned > 0),
-                        F.floor((gap * owners + actioned - F.lit(1)).cast("decimal(38,0)")
-                                / actioned.cast("decimal(38,0)"))).otherwise(F.lit(0))
+                        _ceiling(gap * owners, actioned)).otherwise(F.lit(0))
         avg_actioned = F.when(owners > 0, F.round(actioned.cast("decimal(20,0)") / owners.cast("decimal(20,0)"), 2)
                               ).otherwise(F.lit(0))
         return open_agg.select(
@@ -464,8 +451,7 @@ class SlaReport:
         throughput = F.when(den > 0, F.round(num.cast("decimal(20,0)") / den.cast("decimal(20,0)"), 2)).otherwise(F.lit(0))
         gap = F.col("received") - F.col("actioned")
         people = F.when((gap > 0) & (num > 0) & (den > 0),
-                        F.floor((gap * den + num - F.lit(1)).cast("decimal(38,0)") / num.cast("decimal(38,0)"))
-                        ).otherwise(F.lit(0))
+                        _ceiling(gap * den, num)).otherwise(F.lit(0))
         return j.select("owner", "open", "received", "actioned", gap.cast("long").alias("gap"),
                         throughput.cast("decimal(12,2)").alias("throughput"),
                         F.coalesce(F.round("_avg_res", 2), F.lit(0)).cast("decimal(12,2)").alias("avg_resolution_days"),

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from apledger.config import DEFAULT_CONFIG, PipelineConfig
-from apledger.sources.tables import checked_broadcast
 
 
 def split_counts() -> list[Column]:
@@ -143,7 +142,7 @@ def member_roster(user_map: DataFrame, team_roster: DataFrame, cfg: PipelineConf
     """Every member that can own postings, with active flag and daily target."""
     members = user_map.select(F.col("team_member").alias("member")).distinct()
     roster = team_roster.select("member", "is_former", "daily_target").dropDuplicates(["member"])
-    j = members.join(checked_broadcast(roster, cfg.broadcast_row_limit), "member", "left")
+    j = members.join(roster, "member", "left")
     is_former = F.coalesce(F.col("is_former"), F.lit(False))
     return j.select("member", is_former.alias("is_former"), (~is_former).alias("is_active"),
                     F.coalesce(F.col("daily_target"), F.lit(cfg.default_daily_target)).cast("int").alias("daily_target"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from apledger.config import DEFAULT_CONFIG, PipelineConfig
 from apledger.operators import changes, ingest, productivity, reassign, sla, summaries
-from apledger.session import cut_lineage, session_conf
+from apledger.session import cut_lineage, session_conf, stored
 from apledger.sources.tables import SourceTables
 
 
@@ -24,37 +24,33 @@ class Pipeline:
         self.tables = SourceTables(spark, root)
 
     @cached_property
-    def import_parts(self) -> dict[str, DataFrame]:
-        return ingest.import_parts(self.tables, self.cfg)
-
-    @property
     def catalog(self) -> DataFrame:
-        return self.import_parts["catalog"]
+        return ingest.extract_catalog(self.tables.erp_lines, self.cfg)
 
-    @property
+    @cached_property
     def selection(self) -> DataFrame:
-        return self.import_parts["selection"]
+        return stored(ingest.extract_selection(self.catalog), "selection")
 
-    @property
+    @cached_property
     def classified(self) -> DataFrame:
-        return self.import_parts["classified"]
+        return ingest.classified_postings(self.tables, self.selection, self.cfg)
 
-    @property
+    @cached_property
     def window(self) -> DataFrame:
-        return self.import_parts["window"]
+        return stored(ingest.import_window(ingest.team_entry_dates(self.tables, self.selection, self.cfg), self.selection), "import-window")
 
-    @property
+    @cached_property
     def windowed(self) -> DataFrame:
-        return self.import_parts["windowed"]
+        return ingest.in_window(self.classified, self.window)
 
     @cached_property
     def imported(self) -> DataFrame:
-        """Invoice table as imported, before reassignment (materialised: every report reads it)."""
-        return cut_lineage(self.import_parts["invoices"])
+        """Invoice table as imported, before reassignment, in one folder per batch."""
+        return stored(ingest.finish_invoices(ingest.dedup_postings(self.windowed)), "imported", by="extraction_date")
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return cut_lineage(ingest.import_ledger(self.selection, self.window, self.imported))
+        return stored(ingest.import_ledger(self.selection, self.window, self.imported), "ledger")
 
     @cached_property
     def rules(self) -> DataFrame:
@@ -64,7 +60,7 @@ class Pipeline:
     @cached_property
     def invoices(self) -> DataFrame:
         """Invoice table after owner reassignment: the input of every report."""
-        return cut_lineage(reassign.owner_reassignment(self.imported, self.rules, self.cfg))
+        return stored(reassign.owner_reassignment(self.imported, self.rules, self.cfg), "invoices", by="extraction_date")
 
     @cached_property
     def roster(self) -> DataFrame:
@@ -134,12 +130,10 @@ class Pipeline:
     @cached_property
     def sla(self) -> dict[str, DataFrame]:
         """Snapshot file statuses and the six SLA tables, materialised once."""
-        # The normalising projection of a snapshot list is wider than one
-        # generated method may be; running it interpreted avoids compiling
-        # it again and again only to fall back.
+        # The typed projection of a list is wider than one generated method may be;
+        # interpreting it avoids compiling it again and again only to fall back.
         with session_conf(self.spark, spark__sql__codegen__wholeStage="false"):
-            parts = sla.snapshot_import(self.tables.sla_snapshot_rows)
-            return {name: cut_lineage(df) for name, df in parts.items()}
+            return {name: cut_lineage(df) for name, df in sla.snapshot_import(self.tables.sla_snapshot_rows).items()}
 
     def sla_report(self, as_of=None) -> "sla.SlaReport":
         return sla.SlaReport(self.sla, as_of or self.cfg.sla_as_of, self.cfg)

@@ -18,8 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from apledger.sources.tables import checked_broadcast
-
 LEDGER_SCHEMA = ("extraction_date date, week_start date, week_end date, files_processed array<string>, "
                  "systems array<string>, total_rows bigint, load_id string, imported_at timestamp")
 
@@ -58,4 +56,4 @@ class InvoiceStore:
                                       T.StructField("load_id", T.StringType())])
         rows = self.spark.read.schema(full).parquet(self.invoice_path)
         current = self.ledger().select("extraction_date", "load_id")
-        return rows.join(checked_broadcast(current, 1_000_000), ["extraction_date", "load_id"], "left_semi").drop("load_id")
+        return rows.join(current, ["extraction_date", "load_id"], "left_semi").drop("load_id")

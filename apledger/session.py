@@ -78,3 +78,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame reliably in the shared folder and drop its lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
+    """Write a DataFrame as Parquet in the shared folder and read it back.
+
+    With ``by`` there is a folder per value of that column, so readers that
+    filter on it skip the others; the writing tasks are of even size.
+
+    This cuts the lineage in files that outlive any executor.  Spark also
+    knows the table's real size afterwards, so it picks a broadcast join by
+    bytes, and only where the table is small.
+    """
+    path = run_dir(df.sparkSession, name)
+    if by:
+        df.hint("rebalance", by).write.partitionBy(by).parquet(path)
+    else:
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)

@@ -27,7 +27,7 @@ class SourceTables:
 
     @property
     def erp_lines(self) -> DataFrame:
-        return spread_narrow_scan(self.table("erp_lines"), "file_path", "source_row")
+        return self.table("erp_lines")
 
     @property
     def user_map(self) -> DataFrame:
@@ -60,27 +60,4 @@ class SourceTables:
 
     @property
     def sla_snapshot_rows(self) -> DataFrame:
-        return spread_narrow_scan(self.table("sla_snapshot_rows"), "file_name", "row_no").withColumn(
-            "file_modified_at", F.col("file_modified_at").cast("timestamp"))
-
-
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast a side only after proving it has at most ``max_rows`` rows.
-
-    Larger inputs are returned unchanged and joined by shuffle (AQE may
-    still turn the join into a broadcast at run time from measured sizes).
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def spread_narrow_scan(df: DataFrame, *key: str) -> DataFrame:
-    """Spread a scan over every core when it yields fewer splits than cores.
-
-    Large inputs already scan in many more splits than there are cores and
-    are returned unchanged; a file written as one row group would otherwise
-    put all of the parsing and classification on a single task.  Hashing
-    on the row key keeps the spread deterministic when a task is retried.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target, *key) if df.rdd.getNumPartitions() < target else df
+        return self.table("sla_snapshot_rows").withColumn("file_modified_at", F.col("file_modified_at").cast("timestamp"))

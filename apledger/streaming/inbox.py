@@ -2,9 +2,8 @@
 
 Every stream reads its inbox with the file source and a checkpoint, and
 handles each micro-batch in ``foreachBatch`` by appending it to an
-append-only log under ``<state>/<log>/epoch=<id>``.  An epoch folder that
-already holds a finished write is skipped, so a batch replayed after a
-restart is neither lost nor applied twice.  Current state is then derived
+:class:`EpochLog`.  The log counts one attempt per micro-batch, so a batch
+replayed after a restart is neither lost nor applied twice.  Current state is then derived
 from the logs with the same folds as the batch jobs, which are keyed by
 file name and therefore give the same result for any arrival order.
 """
@@ -36,20 +35,37 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def append_epoch(df: DataFrame, root: str, epoch_id: int) -> None:
-    """Write one micro-batch's rows once; a finished epoch is left as it is."""
-    target = f"{root}/epoch={epoch_id}"
-    if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
-        return
-    # A half-written epoch from a lost run is superseded by a fresh attempt folder.
-    df.write.mode("errorifexists").parquet(target if not path_exists(df.sparkSession, target)
-                                           else f"{root}/epoch={epoch_id}-retry-{uuid.uuid4().hex[:8]}")
+class EpochLog:
+    """Append-only tables whose micro-batches count once, however often they are replayed.
 
+    Every attempt at a micro-batch writes all its tables to folders of its
+    own.  A commit row, written last, names the attempt that counts; what an
+    attempt without such a row has left behind is never read.
+    """
 
-def read_log(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root)
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._commits = f"{self.root}/commits"
+
+    def commits(self) -> DataFrame:
+        """``epoch`` and ``attempt`` of every finished micro-batch."""
+        if not path_exists(self.spark, self._commits):
+            return self.spark.createDataFrame([], "epoch long, attempt string")
+        rows = self.spark.read.schema("epoch long, attempt string").parquet(self._commits)
+        return rows.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+
+    def append(self, epoch: int, tables: dict[str, DataFrame]) -> None:
+        if not self.commits().where(F.col("epoch") == epoch).isEmpty():
+            return
+        attempt = f"try-{uuid.uuid4().hex}"
+        for name, df in tables.items():
+            df.write.parquet(f"{self.root}/{name}/epoch={epoch}/attempt={attempt}")
+        self.spark.createDataFrame([(epoch, attempt)], "epoch long, attempt string").coalesce(1).write.mode("append").parquet(self._commits)
+
+    def read(self, name: str) -> DataFrame:
+        rows = self.spark.read.parquet(f"{self.root}/{name}").withColumn("epoch", F.col("epoch").cast("long"))
+        return rows.join(self.commits(), ["epoch", "attempt"], "left_semi").drop("epoch", "attempt")
 
 
 def _run(stream: DataFrame, handle, checkpoint: str) -> None:
@@ -60,9 +76,6 @@ def _run(stream: DataFrame, handle, checkpoint: str) -> None:
 
 # Change files ---------------------------------------------------------------------
 
-FILE_STATUS_SCHEMA = "file_name string, folder string, kind string, status string, reason string"
-
-
 def change_inbox(spark: SparkSession, inbox: str, state: str, team_roster: DataFrame, company_codes: DataFrame,
                  cfg: PipelineConfig = DEFAULT_CONFIG, files_per_trigger: int | None = None) -> None:
     """Process every change file that has arrived in ``inbox``; resumable through ``state``."""
@@ -80,9 +93,8 @@ def change_inbox(spark: SparkSession, inbox: str, state: str, team_roster: DataF
             F.lit(None).cast("string").alias("reason"))
         statuses = cal_status.select("file_name", "folder", "kind", "status", "reason").unionByName(
             cr_status.select("file_name", "folder", "kind", "status", "reason")).unionByName(ignored)
-        append_epoch(statuses, f"{state}/files", epoch_id)
-        append_epoch(cal_events, f"{state}/calendar_events", epoch_id)
-        append_epoch(cr_events, f"{state}/credit_events", epoch_id)
+        EpochLog(spark, f"{state}/log").append(
+            epoch_id, {"files": statuses, "calendar_events": cal_events, "credit_events": cr_events})
         batch.unpersist()
 
     _run(stream, handle, f"{state}/checkpoint")
@@ -90,11 +102,10 @@ def change_inbox(spark: SparkSession, inbox: str, state: str, team_roster: DataF
 
 def change_state(spark: SparkSession, state: str) -> dict[str, DataFrame]:
     """File statuses, quarantined files and the folded absence and override state."""
-    files = spark.read.schema(FILE_STATUS_SCHEMA).parquet(f"{state}/files")
-    cal = spark.read.parquet(f"{state}/calendar_events").drop("epoch")
-    cred = spark.read.parquet(f"{state}/credit_events").drop("epoch")
-    live, tomb = changes.fold_calendar(cal)
-    olive, otomb = changes.fold_credit(cred)
+    log = EpochLog(spark, f"{state}/log")
+    files = log.read("files")
+    live, tomb = changes.fold_calendar(log.read("calendar_events"))
+    olive, otomb = changes.fold_credit(log.read("credit_events"))
     return {"files": files.select("file_name", "kind", "status").distinct(),
             "quarantine": files.where(F.col("status") == "rejected"),
             "absences": live, "absence_tombstones": tomb, "overrides": olive, "override_tombstones": otomb}
@@ -125,7 +136,7 @@ def reimport_dates(t: SourceTables, dates: DataFrame, cfg: PipelineConfig = DEFA
                  .where(F.col("_r") == 1).drop("_r", "location")).cache()
     classified = ingest.classified_postings(t, selection, cfg)
     window = ingest.import_window(ingest.team_entry_dates(t, selection, cfg), selection)
-    invoices = ingest.finish_invoices(ingest.dedup_postings(ingest.in_window(classified, window, cfg)))
+    invoices = ingest.finish_invoices(ingest.dedup_postings(ingest.in_window(classified, window)))
     return {"invoices": invoices, "ledger": ingest.import_ledger(selection, window, invoices)}
 
 
@@ -139,8 +150,9 @@ def extract_inbox(spark: SparkSession, inbox: str, state: str, tables: SourceTab
     stream = reader.parquet(inbox)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        append_epoch(batch, f"{state}/landed", epoch_id)
-        landed = read_log(spark, f"{state}/landed", ERP_SCHEMA).select(*batch.columns)
+        log = EpochLog(spark, f"{state}/log")
+        log.append(epoch_id, {"landed": batch})
+        landed = log.read("landed").select(*batch.columns)
         arrived = ingest.extract_catalog(batch, cfg).select("extraction_date").distinct()
         if arrived.isEmpty():
             return
@@ -149,7 +161,7 @@ def extract_inbox(spark: SparkSession, inbox: str, state: str, tables: SourceTab
         ledger = arrived.join(parts["ledger"], "extraction_date", "left").select(
             "extraction_date", "week_start", "week_end", "files_processed", "systems",
             F.coalesce(F.col("total_rows"), F.lit(0)).cast("long").alias("total_rows"))
-        store.replace_batches(parts["invoices"], ledger, load_id=f"{epoch_id:012d}")
+        store.replace_batches(parts["invoices"], ledger, load_id=f"{epoch_id:012d}-{uuid.uuid4().hex}")
 
     _run(stream, handle, f"{state}/checkpoint")
     return store
@@ -172,8 +184,7 @@ def snapshot_inbox(spark: SparkSession, inbox: str, state: str, files_per_trigge
             return cached[-1]
 
         parts = sla.snapshot_files(batch, materialise=keep)
-        for name, df in parts.items():
-            append_epoch(df, f"{state}/{name}", epoch_id)
+        EpochLog(spark, f"{state}/log").append(epoch_id, parts)
         for df in cached:
             df.unpersist()
 
@@ -182,7 +193,5 @@ def snapshot_inbox(spark: SparkSession, inbox: str, state: str, files_per_trigge
 
 def snapshot_state(spark: SparkSession, state: str) -> dict[str, DataFrame]:
     """The six SLA tables and file statuses over every snapshot landed so far."""
-    parts = {"status": spark.read.parquet(f"{state}/status").drop("epoch")}
-    for name in sla.TABLE_OF_LIST.values():
-        parts[name] = spark.read.parquet(f"{state}/{name}").drop("epoch")
-    return sla.apply_latest(parts)
+    log = EpochLog(spark, f"{state}/log")
+    return sla.apply_latest({name: log.read(name) for name in ("status", *sla.TABLE_OF_LIST.values())})
