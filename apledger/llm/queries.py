@@ -16,9 +16,8 @@ from apledger.llm.passages import remove_repeats
 from apledger.llm.secrets import RULES, scan_versions, span_text
 from apledger.llm.sharding import assign_shards, rendezvous_shard
 from apledger.llm.simhash import simhash_groups
-from apledger.llm.tables import stored
 from apledger.llm.tokencount import count_tokens, ranked_pieces
-from apledger.session import run_dir
+from apledger.session import run_dir, stored
 
 SHARDS = 24
 SOURCE_WEIGHTS = (3, 1, 2)

@@ -1,4 +1,4 @@
-"""Small helpers the operators share: stored intermediates and bounded Python batches."""
+"""Bounded batches for Python workers."""
 
 from __future__ import annotations
 
@@ -7,27 +7,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
-
-from apledger.session import run_dir
+from pyspark.sql import SparkSession
 
 #: Upper bound of one Arrow batch handed to a Python worker.
 BATCH_BYTES = 16 << 20
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a DataFrame as Parquet in the shared folder and read it back.
-
-    This cuts the lineage in files that outlive any executor.  Spark also
-    knows the table's real size afterwards, so it picks a broadcast join by
-    bytes, and only where the table is small.
-    """
-    spark = df.sparkSession
-    path = run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def bounded_batches(spark: SparkSession) -> None:
     """Bound the Arrow batches of this session by bytes, so that long texts cannot pile up in a worker."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
