@@ -138,7 +138,7 @@ def read_aligned(spark: SparkSession, path: str, schema: T.StructType, defaults:
 
 
 def load_invoice_csv(spark: SparkSession, csv_path: str, schema: T.StructType, store: InvoiceStore) -> DataFrame:
-    """Load already-normalised invoice CSV (blank is null) into the store with one ledger row per batch."""
+    """Load already-normalised invoice CSV (an empty cell is null) into the store with one ledger row per batch."""
     rows = spark.read.schema(schema).options(header="true", quote='"', escape='"', multiLine="true",
                                              emptyValue=None, nullValue="").csv(csv_path)
     if rows.isEmpty():
