@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from apledger.operators.ordering import with_positions
+
+
 def detail_order() -> list:
     """Newest entry date first, then member, with the row key making the order total."""
     return [F.col("entry_date").desc_nulls_last(), F.col("team_member").asc_nulls_first(),
             F.col("file_path"), F.col("source_row")]
+
+
 FILTER_COLUMNS = ("file_path", "source_row", "extraction_date", "entry_date", "team_member", "country",
                   "document_type", "is_csv", "amount")
 
@@ -40,12 +45,11 @@ def detail_page(detail: DataFrame, search: str = "gmbh", page: int = 2, page_siz
         for c in ("vendor_name", "document_number", "reference", "team_member"):
             cond = cond | F.coalesce(F.lower(F.col(c)).contains(s), F.lit(False))
         kept = detail.where(cond)
-    total = kept.select(F.count(F.lit(1))).scalar()
-    top = kept.orderBy(*detail_order()).limit(page * page_size)
-    ranked = top.withColumn("position", F.row_number().over(Window.orderBy(*detail_order())).cast("long"))
-    return ranked.where(F.col("position") > (page - 1) * page_size).select(
-        "position", "file_path", "source_row", "entry_date", "team_member", "vendor_name", "reference",
-        total.alias("total_matches")).orderBy("position")
+    columns = ["file_path", "source_row", "entry_date", "team_member", "vendor_name", "reference"]
+    ranked = with_positions(kept.select(*columns), detail_order())
+    total = ranked.select(F.count(F.lit(1))).scalar()
+    return ranked.where(F.col("position").between((page - 1) * page_size + 1, page * page_size)).select(
+        "position", *columns, total.alias("total_matches")).orderBy("position")
 
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd", "multiLine": "true",

@@ -10,6 +10,9 @@ that combines map-side, so a hot key never gathers its rows in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -227,6 +230,27 @@ def dedup_postings(rows: DataFrame) -> DataFrame:
     return first.select(*key, *[F.col(f"_first.{c}").alias(c) for c in ordered])
 
 
+def uncounted_postings(classified: DataFrame, imported: DataFrame, window: DataFrame) -> DataFrame:
+    """Team postings that the import left out, why, and the first batch that counts the same work.
+
+    With the imported rows they hold every classified row once.
+    """
+    key = ["document_number", "supplier_number", "posting_date", "system"]
+    left_out = classified.join(imported.select("file_path", "source_row"), ["file_path", "source_row"], "left_anti")
+    counted = imported.groupBy(*[F.col(c).alias(f"_{c}") for c in key]).agg(F.min("extraction_date").alias("counted_in"))
+    same_work = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key])
+    # Windows as single days: rows then find theirs by equality instead of a range join.
+    days = window.select(F.explode(F.sequence("week_start", "week_end")).alias("_day")).distinct()
+    own = window.select("extraction_date", "week_start", "week_end")
+    reason = (F.when(F.col("entry_date").isNull(), F.lit("no_date"))
+              .when(~F.col("entry_date").between(F.col("week_start"), F.col("week_end")), F.lit("outside_window"))
+              .otherwise(F.lit("duplicate")))
+    return (left_out.join(own, "extraction_date").join(counted, same_work, "left")
+            .join(days, F.col("entry_date") == F.col("_day"), "left")
+            .select("file_path", "source_row", "extraction_date", "system", "team_member", "entry_date", "document_number",
+                    "amount", reason.alias("reason"), "counted_in", F.col("_day").isNotNull().alias("week_imported")))
+
+
 def finish_invoices(rows: DataFrame) -> DataFrame:
     return rows.withColumn("original_team_member", F.lit(None).cast(STRING)).select(*INVOICE_COLUMNS)
 

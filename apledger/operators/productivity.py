@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from apledger.config import DEFAULT_CONFIG, PipelineConfig
 from apledger.functions.dates import week_label
+from apledger.session import cut_lineage
 
 EMPTY_MAP = "cast(map() as map<string,bigint>)"
 BUCKET_COLUMNS = ("total", "by_country", "by_doc_type", "reversal_count", "credit_note_count")
@@ -146,6 +147,7 @@ def _transfer_slice(key: tuple, buckets: pd.DataFrame, overrides: pd.DataFrame)
     counts = defaultdict(lambda: np.zeros(len(dates), np.int64))
     entered = defaultdict(lambda: np.zeros(len(dates), bool))
     week_only = defaultdict(int)
+    handed_over = []
     for cell, rows in buckets.groupby(["member", "dim", "key"]):
         at = np.searchsorted(dates, rows["entry_date"])
         counts[cell][at], entered[cell][at] = rows["value"], True
@@ -167,10 +169,11 @@ def _transfer_slice(key: tuple, buckets: pd.DataFrame, overrides: pd.DataFrame)
             if not moved.any():
                 week_only[given] -= request
                 week_only[taken] += request
+        handed_over.append((*key, "handover", None, o.from_member, "t", o.to_member, moved.sum() or request))
     result = [(*key, "week", None, *cell, counts[cell].sum() + week_only.get(cell, 0))
               for cell in counts if entered[cell].any() or cell in week_only]
     result += [(*key, "day", dates[at], *cell, counts[cell][at]) for cell in counts for at in np.flatnonzero(entered[cell])]
-    return pd.DataFrame(result, columns=_LONG_COLUMNS)
+    return pd.DataFrame(result + handed_over, columns=_LONG_COLUMNS)
 
 
 def _from_long(long: DataFrame, keys: list[str]) -> DataFrame:
@@ -183,8 +186,8 @@ def _from_long(long: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def credit_transfer(day_buckets: DataFrame, week_buckets: DataFrame, index: DataFrame, overrides: DataFrame,
-                    roster: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
-    """(weekly buckets, day buckets) after applying live credit overrides to each slice.
+                    roster: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(weekly buckets, day buckets, credits per pair of members) after applying live credit overrides to each slice.
 
     Overrides count only between members of the roster.
     """
@@ -207,9 +210,9 @@ def credit_transfer(day_buckets: DataFrame, week_buckets: DataFrame, index: Data
     # Fresh column references on both sides: they share lineage with the index.
     long = long.select(*[F.col(c).alias(c) for c in long.columns])
     per_slice = per_slice.select(*[F.col(c).alias(c) for c in per_slice.columns])
-    moved = (long.groupBy("extraction_date", "channel")
-             .cogroup(per_slice.groupBy("extraction_date", "channel"))
-             .applyInPandas(_transfer_slice, _LONG_SCHEMA))
+    moved = cut_lineage(long.groupBy("extraction_date", "channel")
+                        .cogroup(per_slice.groupBy("extraction_date", "channel"))
+                        .applyInPandas(_transfer_slice, _LONG_SCHEMA))
     flags_w = week_buckets.select("extraction_date", "channel", "member", "reversal_count", "credit_note_count")
     flags_d = day_buckets.select("extraction_date", "channel", "entry_date", "member", "reversal_count", "credit_note_count")
     wk = _from_long(moved.where(F.col("level") == "week"), ["extraction_date", "channel", "member"])
@@ -227,7 +230,21 @@ def credit_transfer(day_buckets: DataFrame, week_buckets: DataFrame, index: Data
 
     week_keys = ["extraction_date", "channel", "member"]
     day_keys = ["extraction_date", "channel", "entry_date", "member"]
-    return merge(week_buckets, wk, week_keys, flags_w), merge(day_buckets, dy, day_keys, flags_d)
+    pairs = moved.where(F.col("level") == "handover").groupBy(
+        "extraction_date", "channel", F.col("member").alias("from_member"), F.col("key").alias("to_member")).agg(
+        F.sum("value").alias("credited"))
+    return merge(week_buckets, wk, week_keys, flags_w), merge(day_buckets, dy, day_keys, flags_d), pairs
+
+
+def work_handover(invoices: DataFrame, credits: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Invoices moved between two members by reassignment rules and by credit overrides."""
+    keys = ["extraction_date", "channel", "from_member", "to_member"]
+    ruled = invoices.where(F.col("original_team_member") != F.col("team_member")).groupBy(
+        "extraction_date", channel_of(F.col("is_csv"), cfg).alias("channel"),
+        F.col("original_team_member").alias("from_member"), F.col("team_member").alias("to_member")).agg(
+        F.count(F.lit(1)).alias("reassigned"))
+    both = ruled.withColumn("credited", F.lit(0)).unionByName(credits.withColumn("reassigned", F.lit(0)))
+    return both.groupBy(*keys).agg(F.sum("reassigned").alias("reassigned"), F.sum("credited").alias("credited"))
 
 
 def trend_cube(credited: DataFrame, index: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:

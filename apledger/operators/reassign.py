@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from apledger.config import DEFAULT_CONFIG, PipelineConfig
 from apledger.functions.cleaning import int_part, parse_day_first_or_iso, sheet_text, strip_text
 from apledger.functions.dates import weekday_sunday0
-from apledger.session import cut_lineage
+from apledger.session import cut_lineage, stored
 
 RULE_COLUMNS = ("workbook", "row_no", "week_start", "company_code", "scope", "supplier_number",
                 "from_member", "to_member", "weekdays", "invoice_count", "valid", "errors")
@@ -122,35 +122,39 @@ def _cut_at_cap(j: DataFrame, highest: int) -> DataFrame:
 
 def owner_reassignment(invoices: DataFrame, rules: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG,
                        checkpoint_every: int = 4) -> DataFrame:
-    """Apply valid rules in (workbook, row_no) order to envoy invoices; row count is preserved."""
-    ranked = _ranked_rules(rules).cache()
+    """Apply valid rules in (workbook, row_no) order to envoy invoices; row count is preserved.
+
+    The steps carry only row keys, owners and what rules match on, and only
+    for groups with rules.  The changed owners then join the full rows.
+    """
+    ranked = stored(_ranked_rules(rules), "ranked-rules")
     highest_cap = dict(ranked.groupBy("r_rank").agg(F.max("r_invoice_count")).collect())
-    steps = len(highest_cap)
-    if steps == 0:
-        ranked.unpersist()
+    if not highest_cap:
         return invoices
     groups = ranked.select("week_start", "company_code").distinct()
-    in_groups = F.col("is_csv") == 2
-    grp_keys = groups.withColumn("_grp", F.lit(True))
-    marked = invoices.join(grp_keys, ["week_start", "company_code"], "left")
-    marked = marked.withColumn("_grp", F.coalesce(F.col("_grp"), F.lit(False)) & in_groups)
-    bypass = marked.where(~F.col("_grp")).drop("_grp")
-    current = marked.where(F.col("_grp")).drop("_grp")
-    cols = current.columns
-    for k in range(1, steps + 1):
+    columns = ["week_start", "company_code", *_ORDER, "supplier_number", "team_member", "original_team_member"]
+    owners = invoices.where(F.col("is_csv") == 2).join(groups, ["week_start", "company_code"], "left_semi").select(*columns)
+    for k in sorted(highest_cap):
         step_rules = ranked.where(F.col("r_rank") == k).drop("workbook", "row_no")
-        j = current.join(step_rules, ["week_start", "company_code"], "left")
+        j = owners.join(step_rules, ["week_start", "company_code"], "left")
         j = j.withColumn("_c", F.coalesce(_rule_matches(F.col("team_member")), F.lit(False)))
-        if (highest_cap[k] or 0) > 0:
+        capped = (highest_cap[k] or 0) > 0
+        # A capped step reads its rows twice; uncut, the plan would double at each of them.
+        if capped or k % checkpoint_every == 0:
+            j = cut_lineage(j)
+        if capped:
             j = _cut_at_cap(j, highest_cap[k])
-        j = (j.withColumn("original_team_member", F.when(F.col("_c") & F.col("original_team_member").isNull(),
-                                                         F.col("team_member")).otherwise(F.col("original_team_member")))
-              .withColumn("team_member", F.when(F.col("_c"), F.col("r_to_member")).otherwise(F.col("team_member"))))
-        current = j.select(*cols)
-        if checkpoint_every and k % checkpoint_every == 0 and k < steps:
-            current = cut_lineage(current)
-    ranked.unpersist()
-    return bypass.unionByName(current)
+        owners = (j.withColumn("original_team_member", F.when(F.col("_c") & F.col("original_team_member").isNull(),
+                                                              F.col("team_member")).otherwise(F.col("original_team_member")))
+                  .withColumn("team_member", F.when(F.col("_c"), F.col("r_to_member")).otherwise(F.col("team_member")))
+                  .select(*columns))
+    changed = stored(owners.where(F.col("original_team_member").isNotNull()).select(
+        "file_path", "source_row", F.col("team_member").alias("_owner"), F.col("original_team_member").alias("_first_owner")),
+        "new-owners")
+    return (invoices.join(changed, ["file_path", "source_row"], "left")
+            .withColumn("team_member", F.coalesce("_owner", "team_member"))
+            .withColumn("original_team_member", F.coalesce("_first_owner", "original_team_member"))
+            .select(*invoices.columns))
 
 
 def reassign_preview(invoices: DataFrame, rules: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:

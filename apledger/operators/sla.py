@@ -245,6 +245,28 @@ def snapshot_files(snapshot_rows: DataFrame, materialise=cut_lineage) -> dict[st
     return out
 
 
+def backlog_flow(snapshot_rows: DataFrame) -> DataFrame:
+    """Per open-mail snapshot: mail that arrived, came back, stayed or was cleared since the one before.
+
+    Snapshots of a mailbox follow each other by file name; files with an
+    invalid row are passed over.
+    """
+    rows = cut_lineage(normalise_list(with_headers(route(snapshot_rows)), "SLA_Email_Tracker"))
+    rejected = rows.where(F.col("_error").isNotNull()).select("file_name").distinct()
+    emails = (rows.join(rejected, "file_name", "left_anti").withColumn("email_key", _email_key(rows))
+              .select("mailbox", "file_name", "email_key").distinct())
+    by_mailbox = Window.partitionBy("mailbox").orderBy("file_name")
+    files = emails.select("mailbox", "file_name").distinct().select(
+        "*", F.row_number().over(by_mailbox).alias("no"), F.lag("file_name").over(by_mailbox).alias("previous_file"))
+    last_seen = F.lag("no").over(Window.partitionBy("mailbox", "email_key").orderBy("no"))
+    seen = emails.join(files, ["mailbox", "file_name"]).withColumn("last_seen", last_seen)
+    carried = F.coalesce(F.col("last_seen") == F.col("no") - 1, F.lit(False))
+    flow = seen.groupBy("mailbox", "file_name", "previous_file").agg(
+        F.count(F.lit(1)).alias("open"), F.count_if(~carried).alias("arrived"),
+        F.count_if(~carried & F.col("last_seen").isNotNull()).alias("returned"), F.count_if(carried).alias("carried"))
+    return flow.withColumn("cleared", F.coalesce(F.lag("open").over(by_mailbox) - F.col("carried"), F.lit(0)))
+
+
 def apply_latest(files: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Per (mailbox, list) the valid file with the greatest name replaces the table."""
     st = files["status"]

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from apledger.operators import changes, ingest, productivity, reassign, sla, summaries
-from apledger.operators.ordering import with_positions
-from pyspark.sql import functions as F
 from apledger.operators import audit, detail
 from apledger.plans import orchestration
 from apledger.plans.pipeline import Pipeline
 from apledger.plans.storage import InvoiceStore
-from apledger.session import run_dir
+from apledger.session import run_dir, stored, write_text_file
 
 
 # Import -------------------------------------------------------------------
@@ -61,6 +62,12 @@ def import_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return ingest.import_reconciliation(p.ledger, p.imported)
 
 
+def uncounted_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Team postings that the import leaves out, with the reason."""
+    p = Pipeline(spark, root)
+    return ingest.uncounted_postings(p.classified, p.imported, p.window)
+
+
 def all_weeks(spark: SparkSession, root: str) -> DataFrame:
     return summaries.all_weeks(Pipeline(spark, root).ledger)
 
@@ -72,7 +79,10 @@ def validate_reassignment_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def owner_reassignment(spark: SparkSession, root: str) -> DataFrame:
-    inv = Pipeline(spark, root).invoices
+    """Write the invoice table with its new owners and the rules that were rejected."""
+    p = Pipeline(spark, root)
+    stored(p.rules.where(~F.col("valid")), "rejected-rules")
+    inv = p.invoices
     return inv.select("extraction_date", "week_start", "week_end", "file_path", "source_row", "system",
                       "document_type", "entry_date", "team_member", "original_team_member", "company_code",
                       "country", "supplier_number", "is_csv", "is_reversal", "amount")
@@ -152,16 +162,48 @@ def validate_absence_rows(spark: SparkSession, root: str) -> DataFrame:
     return Pipeline(spark, root).absence_rows
 
 
-def legacy_absence_import(spark: SparkSession, root: str) -> DataFrame:
-    return Pipeline(spark, root).legacy_absences
+def legacy_absence_import(spark: SparkSession, root: str, absences: DataFrame | None = None) -> DataFrame:
+    """Upsert sheet absences into the absence table, if one is given, and write it and the skipped rows."""
+    p = Pipeline(spark, root)
+    stored(p.absence_rows.where(~F.col("valid")), "skipped-absence-rows")
+    sheet = p.legacy_absences
+    merged = stored(changes.merge_absences(absences, sheet) if absences else sheet, "absences")
+    return merged.where(F.col("source") == changes.SHEET_SOURCE)
 
 
 def absence_calendar_apply(spark: SparkSession, root: str) -> DataFrame:
-    return Pipeline(spark, root).calendar["live"]
+    """Write live absences, tombstones and rejected calendar files."""
+    p = Pipeline(spark, root)
+    p.quarantine(p.calendar["status"])
+    return p.calendar["live"]
 
 
 def credit_override_apply(spark: SparkSession, root: str) -> DataFrame:
-    return Pipeline(spark, root).credit["live"].select(*changes.OVERRIDE_COLUMNS)
+    """Write live overrides, tombstones and rejected credit files."""
+    p = Pipeline(spark, root)
+    p.quarantine(p.credit["status"])
+    return p.credit["live"].select(*changes.OVERRIDE_COLUMNS)
+
+
+def correction_state(spark: SparkSession, root: str) -> DataFrame:
+    """State of every absence and override that a change file ever touched; the state tables are written too."""
+    p = Pipeline(spark, root)
+    p.quarantine(p.calendar["status"], p.credit["status"])
+    return changes.correction_state(p.calendar["events"], p.credit["events"])
+
+
+def absence_migration(spark: SparkSession, root: str, day: dt.date = dt.date(2026, 12, 31)) -> DataFrame:
+    """Move sheet absences into the calendar by a change file of their own; returns the live absences.
+
+    The result replaces the absence table, so rows that came from sheets
+    directly are gone from it.
+    """
+    p = Pipeline(spark, root)
+    stored(p.absence_rows.where(~F.col("valid")), "skipped-absence-rows")
+    seed = stored(changes.seed_events(p.absence_rows), "seed-events")
+    name = changes.seed_file_name(day)
+    write_text_file(changes.change_file_lines(seed, p.cfg), run_dir(spark, "seed-file"), name)
+    return stored(changes.migrate_absences(p.calendar["events"], seed, name), "absences")
 
 
 def active_credit_overrides(spark: SparkSession, root: str) -> DataFrame:
@@ -176,10 +218,12 @@ def absences_by_week(spark: SparkSession, root: str) -> DataFrame:
     return changes.absences_by_week(Pipeline(spark, root).absences)
 
 
-def absence_seed_events(spark: SparkSession, root: str) -> DataFrame:
-    valid = Pipeline(spark, root).absence_rows.where(F.col("valid"))
-    pos = with_positions(valid, [F.col("workbook"), F.col("row_no")])
-    return pos.select("position", "member", "date", "type")
+def absence_seed_events(spark: SparkSession, root: str, day: dt.date = dt.date(2026, 12, 31)) -> DataFrame:
+    """Sheet absences as events of a calendar change file, which is written too."""
+    p = Pipeline(spark, root)
+    seed = stored(changes.seed_events(p.absence_rows), "seed-events")
+    write_text_file(changes.change_file_lines(seed, p.cfg), run_dir(spark, "seed-file"), changes.seed_file_name(day))
+    return seed
 
 
 def unapplied_change_files(spark: SparkSession, root: str) -> DataFrame:
@@ -222,6 +266,17 @@ def credit_transfer(spark: SparkSession, root: str) -> DataFrame:
     return Pipeline(spark, root).credited[0]
 
 
+def credited_day_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Daily buckets per member after credit transfers."""
+    return Pipeline(spark, root).credited[1]
+
+
+def work_handover(spark: SparkSession, root: str) -> DataFrame:
+    """Who took over whose work, by rules of the weekly and daily workbooks and by credit overrides."""
+    p = Pipeline(spark, root, daily_rules=True)
+    return productivity.work_handover(p.invoices, p.credited[2], p.cfg)
+
+
 def trend_cube(spark: SparkSession, root: str) -> DataFrame:
     p = Pipeline(spark, root)
     return productivity.trend_cube(p.credited[0], p.week_index, p.cfg)
@@ -260,6 +315,11 @@ def sla_snapshot_import(spark: SparkSession, root: str) -> DataFrame:
     return Pipeline(spark, root).sla["status"].select("file_name", "mailbox", "list_name", "status", "rows")
 
 
+def sla_backlog_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Open mail per mailbox from snapshot to snapshot."""
+    return sla.backlog_flow(Pipeline(spark, root).tables.sla_snapshot_rows)
+
+
 def sla_email_table(spark: SparkSession, root: str) -> DataFrame:
     return Pipeline(spark, root).sla["sla_email_table"]
 
@@ -345,11 +405,16 @@ def invoice_import(spark: SparkSession, root: str) -> DataFrame:
     return store.invoices(p.imported.schema).select(*ingest.INVOICE_COLUMNS)
 
 
-def invoice_batch_reimport(spark: SparkSession, root: str, extraction_date=None) -> DataFrame:
-    """Re-import one batch (latest by default) with incoming copies winning, replacing only that batch."""
+def invoice_batch_reimport(spark: SparkSession, root: str, extraction_date=None, store: InvoiceStore | None = None) -> DataFrame:
+    """Re-import one batch (latest by default) with incoming copies winning, replacing only that batch.
+
+    Without a store, a new one is first filled with every batch.
+    """
     p = Pipeline(spark, root)
+    if store is None:
+        store = InvoiceStore(spark, run_dir(spark, "invoice_batch_reimport"))
+        store.replace_batches(p.imported, p.ledger)
     batch = ingest.batch_reimport(p.tables, extraction_date, p.cfg)
-    store = InvoiceStore(spark, run_dir(spark, "invoice_batch_reimport"))
     store.replace_batches(batch["invoices"], batch["ledger"])
     return batch["invoices"]
 
@@ -412,6 +477,14 @@ def productivity_export(spark: SparkSession, root: str) -> DataFrame:
     return orchestration.productivity_export(Pipeline(spark, root), run_dir(spark, "productivity_export"))
 
 
+def release_gate(spark: SparkSession, root: str, site: str | None = None) -> DataFrame:
+    """Check every stage of the dashboard data, and publish it to ``site`` only if all are GREEN."""
+    p = Pipeline(spark, root)
+    checks = stored(orchestration.release_checks(p), "release-gate")
+    orchestration.publish_if_green(p, checks, site or run_dir(spark, "site"))
+    return checks
+
+
 def sla_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """The whole SLA report written as tables; returns the headline row."""
     p = Pipeline(spark, root)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from apledger.operators import changes, ingest, productivity, reassign, sla, summaries
+from apledger.operators import audit, ingest, productivity, sla, summaries
 from apledger.plans.pipeline import Pipeline
-from apledger.plans.storage import InvoiceStore
-from apledger.session import run_dir
+from apledger.plans.storage import InvoiceStore, new_load_id
+from apledger.session import stored
 from apledger.streaming.inbox import path_exists
 
 STEP_SCHEMA = "step string, table_name string, rows bigint"
@@ -30,7 +32,9 @@ def _write(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> int:
 def productivity_export(p: Pipeline, out: str) -> DataFrame:
     """Serving tables: credited weekly buckets by tier, channel and week; day buckets; detail; trend cube."""
     spark = p.spark
-    weekly, daily = p.credited
+    if p.invoices.isEmpty():
+        raise ValueError("nothing to export: the invoice table is empty")
+    weekly, daily, _ = p.credited
     tiers = productivity.week_tiers(p.week_index, p.cfg)
     index = p.week_index.join(tiers.select("extraction_date", "channel", "position", "tier"),
                               ["extraction_date", "channel"])
@@ -50,18 +54,60 @@ def productivity_export(p: Pipeline, out: str) -> DataFrame:
     return out_df
 
 
+def release_checks(p: Pipeline) -> DataFrame:
+    """One row per stage of the dashboard data, with what it holds and whether that is fit to publish."""
+    t, rows = p.tables, F.count(F.lit(1)).alias("items")
+    detail = summaries.invoice_detail(p.invoices)
+    found = audit.text_audit(t.erp_lines, t.change_files, t.sla_snapshot_rows)
+    amount = F.round(F.coalesce(F.sum("amount"), F.lit(0)), 2)
+    parts = [("load", t.erp_lines.agg(rows), F.col("items") > 0),
+             ("etl_transform", p.imported.agg(rows), F.col("items") > 0),
+             ("query", detail.agg(rows, amount.alias("amount")), F.col("items") > 0),
+             ("filters", productivity.filter_domains(p.credited[0]).agg(rows, F.count_distinct("domain").alias("domains")),
+              F.col("domains") == 2),
+             ("quality_scan", found.agg(rows), F.col("items") == 0)]
+    none = F.lit(None)
+    stages = [df.select(F.lit(stage).alias("stage"), F.when(good, "GREEN").otherwise("RED").alias("status"), "items",
+                        (F.col("amount") if "amount" in df.columns else none).cast("decimal(20,2)").alias("amount"))
+              for stage, df, good in parts]
+    each = stored(reduce(DataFrame.unionByName, stages), "release-stages")
+    red = each.agg(F.count_if(F.col("status") == "RED").alias("items"))
+    return each.unionByName(red.select(
+        F.lit("overall").alias("stage"), F.when(F.col("items") == 0, "GREEN").otherwise("RED").alias("status"), "items",
+        none.cast("decimal(20,2)").alias("amount")))
+
+
+def publish_if_green(p: Pipeline, checks: DataFrame, site: str) -> bool:
+    """Export a new version of the dashboard data, unless a stage is RED.
+
+    Readers take the greatest ``version`` listed in ``published``, so a failed
+    or unfinished release leaves what they see unchanged.
+    """
+    if checks.where((F.col("stage") == "overall") & (F.col("status") == "GREEN")).isEmpty():
+        return False
+    version = new_load_id()
+    productivity_export(p, f"{site}/{version}")
+    p.spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(f"{site}/published")
+    return True
+
+
 def daily_run(p: Pipeline, root: str) -> DataFrame:
-    """Import the latest batch, reassign owners, fold corrections, export and plan archiving."""
+    """Import the latest batch, reassign owners, fold corrections, export and plan archiving.
+
+    The batch replaces its rows in the stored table, which keeps all other
+    batches; the export reads that table.
+    """
     spark = p.spark
     store = InvoiceStore(spark, f"{root}/store")
+    store.replace_batches(p.imported, p.ledger)
     batch = ingest.batch_reimport(p.tables, None, p.cfg)
-    reassigned = reassign.owner_reassignment(batch["invoices"], p.rules, p.cfg)
-    store.replace_batches(reassigned, batch["ledger"])
-    imported = store.invoices(reassigned.schema)
-    steps = [_step(spark, "import", "invoices", imported.count()),
-             _step(spark, "import", "ledger", store.ledger().count()),
+    store.replace_batches(batch["invoices"], batch["ledger"])
+    p.imported = store.invoices(batch["invoices"].schema).select(*ingest.INVOICE_COLUMNS)
+    p.ledger = store.ledger()
+    steps = [_step(spark, "import", "invoices", batch["invoices"].count()),
+             _step(spark, "import", "ledger", p.ledger.count()),
              _step(spark, "reassign", "changed_owners",
-                   imported.where(F.col("original_team_member").isNotNull()).count())]
+                   p.invoices.where(F.col("original_team_member").isNotNull()).count())]
     calendar_only = p.absences.where(F.col("source") == "calendar")
     steps.append(_step(spark, "purge_legacy_absences", "absences", _write(calendar_only, f"{root}/absences")))
     steps.append(_step(spark, "apply_calendar", "absence_tombstones",
@@ -69,8 +115,8 @@ def daily_run(p: Pipeline, root: str) -> DataFrame:
     steps.append(_step(spark, "apply_credit", "overrides", _write(p.credit["live"], f"{root}/overrides")))
     steps.append(_step(spark, "apply_credit", "override_tombstones",
                        _write(p.credit["tombstones"], f"{root}/override_tombstones")))
-    rejected = p.calendar["status"].unionByName(p.credit["status"]).where(F.col("status") == "rejected")
-    steps.append(_step(spark, "quarantine", "rejected_files", _write(rejected, f"{root}/quarantine")))
+    rejected = p.quarantine(p.calendar["status"], p.credit["status"])
+    steps.append(_step(spark, "quarantine", "rejected_files", rejected.count()))
     export = productivity_export(p, f"{root}/export")
     latest = batch["ledger"].select("extraction_date")
     incoming = p.catalog.where(F.col("location") == "incoming").join(latest, "extraction_date", "left_semi")

@@ -7,9 +7,10 @@ ledger plans the import only once.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from apledger.config import DEFAULT_CONFIG, PipelineConfig
 from apledger.operators import changes, ingest, productivity, reassign, sla, summaries
@@ -18,9 +19,12 @@ from apledger.sources.tables import SourceTables
 
 
 class Pipeline:
-    def __init__(self, spark: SparkSession, root: str, cfg: PipelineConfig = DEFAULT_CONFIG):
+    """``daily_rules`` adds the rules of the daily workbooks to those of the weekly ones."""
+
+    def __init__(self, spark: SparkSession, root: str, cfg: PipelineConfig = DEFAULT_CONFIG, daily_rules: bool = False):
         self.spark = spark
         self.cfg = cfg
+        self.daily_rules = daily_rules
         self.tables = SourceTables(spark, root)
 
     @cached_property
@@ -55,7 +59,8 @@ class Pipeline:
     @cached_property
     def rules(self) -> DataFrame:
         t = self.tables
-        return reassign.validate_reassignment_rules(t.sheet_rows, t.team_roster, t.company_codes, self.cfg)
+        sheets = t.sheet_rows.unionByName(t.daily_rule_rows) if self.daily_rules else t.sheet_rows
+        return reassign.validate_reassignment_rules(sheets, t.team_roster, t.company_codes, self.cfg)
 
     @cached_property
     def invoices(self) -> DataFrame:
@@ -73,7 +78,7 @@ class Pipeline:
         t = self.tables
         events, status = changes.calendar_events(t.change_files, t.team_roster, self.cfg)
         live, tomb = changes.fold_calendar(events)
-        live, tomb = cut_lineage(live), cut_lineage(tomb)
+        live, tomb = stored(live, "absences"), stored(tomb, "absence-tombstones")
         return {"events": events, "status": status, "live": live, "tombstones": tomb}
 
     @cached_property
@@ -81,9 +86,15 @@ class Pipeline:
         t = self.tables
         events, status = changes.credit_events(t.change_files, t.team_roster, t.company_codes, self.cfg)
         live, tomb = changes.fold_credit(events)
-        live, tomb = cut_lineage(live), cut_lineage(tomb)
+        live, tomb = stored(live, "overrides"), stored(tomb, "override-tombstones")
         return {"events": events, "status": status, "live": live, "tombstones": tomb}
 
+    def quarantine(self, *status: DataFrame) -> DataFrame:
+        """Write rejected change files with their reason and text, apart from the state."""
+        rejected = reduce(DataFrame.unionByName, status).where(F.col("status") == "rejected")
+        bodies = self.tables.change_files.select("file_name", "folder", "body")
+        return stored(rejected.join(bodies, ["file_name", "folder"]), "quarantine")
+
     @cached_property
     def absence_rows(self) -> DataFrame:
         return changes.validate_absence_rows(self.tables.sheet_rows, self.tables.team_roster, self.cfg)
@@ -119,11 +130,11 @@ class Pipeline:
         return productivity.member_working_days(self.ledger, self.absences, self.roster, self.cfg)
 
     @cached_property
-    def credited(self) -> tuple[DataFrame, DataFrame]:
-        """(weekly, daily) buckets after credit transfers."""
-        weekly, daily = productivity.credit_transfer(self.day_buckets, self.week_buckets, self.week_index,
-                                                     self.credit["live"], self.roster, self.cfg)
-        return cut_lineage(weekly), daily
+    def credited(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """(weekly, daily) buckets after credit transfers, and the credits per pair of members."""
+        weekly, daily, pairs = productivity.credit_transfer(self.day_buckets, self.week_buckets, self.week_index,
+                                                            self.credit["live"], self.roster, self.cfg)
+        return cut_lineage(weekly), daily, pairs
 
     # Mailbox SLA ----------------------------------------------------------------
 
@@ -133,7 +144,7 @@ class Pipeline:
         # The typed projection of a list is wider than one generated method may be;
         # interpreting it avoids compiling it again and again only to fall back.
         with session_conf(self.spark, spark__sql__codegen__wholeStage="false"):
-            return {name: cut_lineage(df) for name, df in sla.snapshot_import(self.tables.sla_snapshot_rows).items()}
+            return {name: stored(df, name) for name, df in sla.snapshot_import(self.tables.sla_snapshot_rows).items()}
 
     def sla_report(self, as_of=None) -> "sla.SlaReport":
         return sla.SlaReport(self.sla, as_of or self.cfg.sla_as_of, self.cfg)

@@ -96,3 +96,14 @@ def stored(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     else:
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
+def write_text_file(lines: DataFrame, folder: str, name: str) -> str:
+    """Write the lines of a one-partition DataFrame as one file of this name in a new folder."""
+    spark = lines.sparkSession
+    lines.write.text(f"{folder}/parts")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    part = files.globStatus(path(f"{folder}/parts/part-*"))[0].getPath()
+    files.rename(part, path(f"{folder}/{name}"))
+    return f"{folder}/{name}"

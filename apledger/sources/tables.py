@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 TABLE_NAMES = (
     "erp_lines", "user_map", "team_roster", "company_codes", "doc_type_labels",
-    "upload_rules", "sheet_rows", "change_files", "sla_snapshot_rows",
+    "upload_rules", "sheet_rows", "daily_rule_rows", "change_files", "sla_snapshot_rows",
 )
 
 
@@ -53,6 +53,10 @@ class SourceTables:
     def sheet_rows(self) -> DataFrame:
         return self.table("sheet_rows")
 
+    @property
+    def daily_rule_rows(self) -> DataFrame:
+        return self.table("daily_rule_rows")
+
     @property
     def change_files(self) -> DataFrame:
         # Times are instants; the session zone is UTC.

@@ -72,7 +72,7 @@ def _transfer(spark, rows, override):
     day = productivity.member_day_buckets(sr, members)
     week = productivity.member_week_buckets(sr, members)
     index = productivity.week_index(sr)
-    weekly, daily = productivity.credit_transfer(day, week, index, override, members)
+    weekly, daily, _ = productivity.credit_transfer(day, week, index, override, members)
     return {r.member: r for r in weekly.collect()}, daily
 
 
@@ -118,10 +118,15 @@ def test_random_transfers_of_totals_match_single_moves(spark):
                                  "override_id string, week_start date, date date, from_member string, to_member string, "
                                  "count int, work_type string, country string, document_type string")
     sr = _slice_rows(spark, rows)
-    weekly, daily = productivity.credit_transfer(productivity.member_day_buckets(sr, members), productivity.member_week_buckets(sr, members),
+    weekly, daily, pairs = productivity.credit_transfer(productivity.member_day_buckets(sr, members), productivity.member_week_buckets(sr, members),
                                                  productivity.week_index(sr), live, members)
     want = _moved_one_by_one(rows, overrides)
     assert {(r.member, r.entry_date.day): r.total for r in daily.collect() if r.total} == want
+    net = {m: sum(r[1] == m for r in rows) for m in "ABC"}
+    for r in pairs.collect():
+        net[r.from_member] -= r.credited
+        net[r.to_member] += r.credited
+    assert net == {r.member: r.total for r in weekly.collect()}
     assert {r.member: r.total for r in weekly.collect()} == {m: sum(n for (who, _), n in want.items() if who == m) for m in "ABC"}
 
 
