@@ -245,6 +245,30 @@ def snapshot_files(snapshot_rows: DataFrame, materialise=cut_lineage) -> dict[st
     return out
 
 
+#: Tables without which a store cannot give a report.
+REPORT_TABLES = ("sla_email_table", "sla_action_table")
+
+
+def source_fallback(store_rows: DataFrame) -> DataFrame:
+    """Per site, the store that its SLA report reads, and the rows found there.
+
+    The mirror serves only where the primary lacks a table of the report and
+    the mirror has them all and any rows.  Other sites without tables get zeros.
+    A row with ``row_no`` 0 stands for the table itself.
+    """
+    content = F.col("row_no") > 0
+    names = ("sla_email_table", "sla_action_table", "sla_weekly_owner_table", "sla_folder_daily_table")
+    stores = store_rows.groupBy("site", "store").agg(
+        *[F.bool_or(F.col("table_name") == t).alias(f"_{t}") for t in REPORT_TABLES],
+        *[F.count_if(content & (F.col("table_name") == t)).alias(t) for t in names])
+    complete = F.col(f"_{REPORT_TABLES[0]}") & F.col(f"_{REPORT_TABLES[1]}")
+    filled = F.greatest(*names) > 0
+    primary = F.max(F.when(complete & (F.col("store") == "primary"), F.struct("store", *names)))
+    mirror = F.max(F.when(complete & filled & (F.col("store") == "mirror"), F.struct("store", *names)))
+    return stores.groupBy("site").agg(F.coalesce(primary, mirror).alias("x")).select(
+        "site", F.coalesce("x.store", F.lit("none")).alias("source"), *[F.coalesce(f"x.{t}", F.lit(0)).alias(t) for t in names])
+
+
 def backlog_flow(snapshot_rows: DataFrame) -> DataFrame:
     """Per open-mail snapshot: mail that arrived, came back, stayed or was cleared since the one before.
 

@@ -320,6 +320,11 @@ def sla_backlog_flow(spark: SparkSession, root: str) -> DataFrame:
     return sla.backlog_flow(Pipeline(spark, root).tables.sla_snapshot_rows)
 
 
+def sla_source_fallback(spark: SparkSession, root: str) -> DataFrame:
+    """Which store each site's SLA report reads."""
+    return sla.source_fallback(Pipeline(spark, root).tables.table("sla_store_rows"))
+
+
 def sla_email_table(spark: SparkSession, root: str) -> DataFrame:
     return Pipeline(spark, root).sla["sla_email_table"]
 

@@ -149,22 +149,6 @@ def sla_dashboard(report: "sla.SlaReport", tables: dict[str, DataFrame], out: st
         .withColumn("actions_listed", F.lit(counts["recent_actions"]).cast("long"))
 
 
-def choose_sla_source(spark: SparkSession, primary: str, mirror: str) -> tuple[str, dict[str, DataFrame]]:
-    """Use the mirror only when the primary lacks the SLA tables and the mirror has rows."""
-    names = list(sla.TABLE_OF_LIST.values())
-
-    def present(root: str) -> bool:
-        return all(path_exists(spark, f"{root}/{n}") for n in names)
-
-    if present(primary):
-        return "primary", {n: spark.read.parquet(f"{primary}/{n}") for n in names}
-    if present(mirror):
-        tables = {n: spark.read.parquet(f"{mirror}/{n}") for n in names}
-        if any(not t.isEmpty() for t in tables.values()):
-            return "mirror", tables
-    return "none", {}
-
-
 def read_aligned(spark: SparkSession, path: str, schema: T.StructType, defaults: dict | None = None) -> DataFrame:
     """Read a stored table written by an older layout: missing columns get typed defaults.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 TABLE_NAMES = (
     "erp_lines", "user_map", "team_roster", "company_codes", "doc_type_labels",
-    "upload_rules", "sheet_rows", "daily_rule_rows", "change_files", "sla_snapshot_rows",
+    "upload_rules", "sheet_rows", "daily_rule_rows", "change_files", "sla_snapshot_rows", "sla_store_rows",
 )
 
 

@@ -121,3 +121,13 @@ def test_a_red_stage_keeps_the_published_data(spark, tmp_path):
     checks = spark.createDataFrame([("load", "RED"), ("overall", "RED")], "stage string, status string")
     assert not orchestration.publish_if_green(None, checks, str(tmp_path))
     assert not list(tmp_path.iterdir())
+
+
+def test_a_mirror_serves_only_where_the_primary_lacks_tables(spark):
+    email, action, weekly = "sla_email_table", "sla_action_table", "sla_weekly_owner_table"
+    tables = [("both", "primary", email, 0), ("both", "primary", action, 0), ("both", "mirror", email, 2), ("both", "mirror", action, 1),
+              ("half", "primary", email, 3), ("half", "mirror", email, 0), ("half", "mirror", action, 0), ("half", "mirror", weekly, 2),
+              ("bare", "mirror", email, 0), ("bare", "mirror", action, 0), ("odd", "mirror", weekly, 4)]
+    rows = [(site, store, t, n) for site, store, t, count in tables for n in range(count + 1)]
+    got = {r.site: tuple(r)[1:] for r in sla.source_fallback(spark.createDataFrame(rows, "site string, store string, table_name string, row_no long")).collect()}
+    assert got == {"both": ("primary", 0, 0, 0, 0), "half": ("mirror", 0, 0, 2, 0), "bare": ("none", 0, 0, 0, 0), "odd": ("none", 0, 0, 0, 0)}
