@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from apledger.llm.components import connected_components
 from apledger.session import stored
 
-#: Length of a neighbour list, and how many of its members a vector may gain from one meeting.
+#: Length of a neighbour list, and how many of its members a vector may gain from one meeting.  A vector has
+#: one list for its own group and one for all others.
 NEIGHBOURS = 10
 GAINED = 3
 #: Most vectors compared at once while searching; larger meetings are split.
@@ -23,10 +25,6 @@ PLANES = 24
 ROUNDS = 3
 #: Vectors of a group that are compared with each other in one piece when all links are counted.
 BLOCK = 1000
-#: Vectors whose links are counted against all others, and the share that must have been found.
-AUDITED = 256
-RECALL = 0.99
-ATTEMPTS = 3
 #: Searches use half precision; what comes this close to the threshold is checked in double precision.
 MARGIN = 0.01
 
@@ -42,26 +40,53 @@ def _rows(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _best_in_meeting(nodes: np.ndarray, vectors: np.ndarray, worst: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each vector, the few most similar ones it meets, if they are better than the worst it knows."""
+def _joining_links(similar: np.ndarray, groups: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links of a meeting that join all groups which any of its links join.
+
+    The most similar pairs come first, and a pair whose groups are joined by
+    then is not needed.  Pairs too close to the threshold for half precision
+    may turn out to be no links, so they join nothing yet.
+    """
+    groups = groups.copy()
+    a, b = np.nonzero(np.triu(similar >= threshold - MARGIN) & (groups[:, None] != groups))
+    needed = []
+    for i in np.argsort(-similar[a, b]):
+        one, other = groups[a[i]], groups[b[i]]
+        if one != other:
+            needed.append(i)
+            if similar[a[i], b[i]] >= threshold + MARGIN:
+                groups[groups == one] = other
+    return a[needed], b[needed]
+
+
+def _pairs_of_meeting(nodes: np.ndarray, groups: np.ndarray, vectors: np.ndarray, worst: dict[bool, np.ndarray],
+                      threshold: float) -> tuple[np.ndarray, ...]:
+    """Links between groups and, for each vector, the few most similar ones that are better than the worst it knows."""
     similar = vectors @ vectors.T
-    similar[nodes[:, None] == nodes] = -2
+    same = groups[:, None] == groups
+    found = [_joining_links(similar, groups, threshold)]
     count = min(GAINED, len(nodes) - 1)
-    others = np.argpartition(-similar, count - 1, axis=1)[:, :count]
-    found = np.take_along_axis(similar, others, 1)
-    better = found > np.maximum(worst[:, None], -1.5)
-    return np.repeat(nodes, better.sum(1)), nodes[others[better]], found[better]
+    for own in (False, True):
+        eligible = np.where(same == own, similar, -2)
+        np.fill_diagonal(eligible, -2)
+        others = np.argpartition(-eligible, count - 1, axis=1)[:, :count]
+        better = np.take_along_axis(eligible, others, 1) > np.maximum(worst[own][:, None], -1.5)
+        found.append((np.repeat(np.arange(len(nodes)), better.sum(1)), others[better]))
+    a, b = (np.concatenate(side).astype(np.int64) for side in zip(*found))
+    return nodes[a], nodes[b], similar[a, b], same[a, b]
 
 
-def _meet(groups: DataFrame) -> DataFrame:
+def _meet(placed: DataFrame, threshold: float) -> DataFrame:
     """Compare vectors that stand together: neighbouring rows with the same ``place``.
 
-    Expects rows sorted by ``place`` with ``node``, ``half`` and ``worst``.
+    Expects rows sorted by ``place`` with ``node``, ``component``, ``half``,
+    ``worst_own`` and ``worst_other``.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             place, node = batch.column("place").to_numpy(), batch.column("node").to_numpy()
-            worst = batch.column("worst").to_numpy()
+            component = batch.column("component").to_numpy()
+            worst = {True: batch.column("worst_own").to_numpy(), False: batch.column("worst_other").to_numpy()}
             vectors = np.frombuffer(b"".join(batch.column("half").to_pylist()), np.float16).reshape(len(node), -1).astype(np.float32)
             starts = np.flatnonzero(np.diff(place, prepend=place[:1] - 1))
             found = []
@@ -70,22 +95,27 @@ def _meet(groups: DataFrame) -> DataFrame:
                 for at in range(start, max(start + 1, end - MEETING // 2), MEETING // 2):
                     part = slice(at, min(end, at + MEETING))
                     if part.stop - at > 1:
-                        found.append(_best_in_meeting(node[part], vectors[part], worst[part]))
+                        found.append(_pairs_of_meeting(node[part], component[part], vectors[part], {own: w[part] for own, w in worst.items()}, threshold))
             if found:
-                a, b, similar = map(np.concatenate, zip(*found))
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(similar.astype(np.float32))], ["node", "other", "similar"])
+                a, b, similar, own = map(np.concatenate, zip(*found))
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(similar.astype(np.float32)), pa.array(own)],
+                                                 ["node", "other", "similar", "own"])
+
+    return placed.mapInArrow(run, "node long, other long, similar float, own boolean")
+
 
-    return groups.mapInArrow(run, "node long, other long, similar float")
+def _nearest(candidates: DataFrame, threshold: float) -> DataFrame:
+    """The best neighbours of each vector (``listed``), and every link between groups even if it enters no list."""
+    rank = F.row_number().over(Window.partitionBy("node", "own").orderBy(F.desc("similar"), "other"))
+    return (candidates.groupBy("node", "other", "own").agg(F.max("similar").alias("similar"))
+            .withColumn("listed", rank <= NEIGHBOURS).where(F.col("listed") | _may_join(threshold)))
 
 
-def _nearest(candidates: DataFrame) -> DataFrame:
-    """The best neighbours of each vector among all candidates."""
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("similar"), "other"))
-    return (candidates.groupBy("node", "other").agg(F.max("similar").alias("similar"))
-            .withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS).drop("rank"))
+def _may_join(threshold: float) -> Column:
+    return ~F.col("own") & (F.col("similar") >= threshold - MARGIN)
 
 
-def _first_lists(vectors: DataFrame, width: int, seed: int) -> DataFrame:
+def _first_lists(vectors: DataFrame, width: int, threshold: float, seed: int) -> DataFrame:
     """Neighbours from random orders: vectors sorted by the sides of random planes on which they lie."""
     planes = np.random.default_rng(seed).standard_normal((ORDERS * PLANES, width)).astype(np.float32)
     powers = 1 << np.arange(PLANES)
@@ -96,34 +126,43 @@ def _first_lists(vectors: DataFrame, width: int, seed: int) -> DataFrame:
             rows = np.frombuffer(b"".join(half.to_pylist()), np.float16).reshape(len(half), -1).astype(np.float32)
             sides = ((rows @ planes.T > 0).reshape(-1, ORDERS, PLANES) * powers).sum(2)
             for order in range(ORDERS):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(half), order)), pa.array(sides[:, order]), batch.column("node"), half],
-                                                 ["place", "side", "node", "half"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(half), order)), pa.array(sides[:, order]), *batch.columns],
+                                                 ["place", "side", *batch.schema.names])
 
-    placed = vectors.select("node", "half").mapInArrow(run, "place long, side long, node long, half binary")
+    placed = vectors.select("node", "component", "half").mapInArrow(run, "place long, side long, node long, component long, half binary")
+    no_list = F.lit(-2.0).cast("float")
     return _meet(placed.repartitionByRange("place", "side", "node").sortWithinPartitions("place", "side", "node")
-                 .withColumn("worst", F.lit(-2.0).cast("float")))
+                 .withColumns({"worst_own": no_list, "worst_other": no_list}), threshold)
 
 
-def _neighbours_of_neighbours(lists: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Let all vectors meet that have a neighbour in common."""
-    worst = lists.groupBy("node").agg(F.when(F.count("other") == NEIGHBOURS, F.min("similar")).otherwise(F.lit(-2.0)).cast("float").alias("worst"))
+def _neighbours_of_neighbours(lists: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Let all vectors meet that have a neighbour in common.
+
+    A popular neighbour is met by many, so its meetings may lie in several partitions.
+    """
+    of = lambda own: F.when(F.col("own") == own, F.col("similar"))
+    worst = lambda own: F.when(F.count(of(own)) == NEIGHBOURS, F.min(of(own))).otherwise(F.lit(-2.0)).cast("float")
+    known = lists.groupBy("node").agg(worst(True).alias("worst_own"), worst(False).alias("worst_other"))
     pairs = lists.select(F.col("other").alias("place"), "node").union(lists.select(F.col("node").alias("place"), F.col("other").alias("node")))
-    carried = vectors.select("node", "half").join(worst, "node", "left").withColumn("worst", F.coalesce("worst", F.lit(-2.0).cast("float")))
-    return _meet(pairs.distinct().join(carried, "node").repartition("place").sortWithinPartitions("place", F.xxhash64("node")))
+    carried = vectors.select("node", "component", "half").join(known, "node", "left").fillna(-2.0, ["worst_own", "worst_other"])
+    met = pairs.distinct().join(carried, "node").withColumn("turn", F.xxhash64("node"))
+    return _meet(met.repartitionByRange("place", "turn").sortWithinPartitions("place", "turn"), threshold)
 
 
 def search_links(vectors: DataFrame, width: int, threshold: float, seed: int) -> DataFrame:
-    """Candidate links from NN-descent: pairs close to the threshold or above it."""
-    lists = stored(_nearest(_first_lists(vectors, width, seed)), "neighbours")
-    found = [lists]
+    """Candidate links between groups from NN-descent: pairs close to the threshold or above it.
+
+    Expects ``node``, ``component`` and ``half``.  Near-copies cannot crowd out
+    other groups, since these have a list of their own.
+    """
+    found = [stored(_nearest(_first_lists(vectors, width, threshold, seed), threshold), "neighbours")]
     for _ in range(ROUNDS):
-        lists = stored(_nearest(lists.union(_neighbours_of_neighbours(lists, vectors))), "neighbours")
-        found.append(lists)
+        lists = found[-1].where("listed").drop("listed")
+        found.append(stored(_nearest(lists.union(_neighbours_of_neighbours(lists, vectors, threshold).select(lists.columns)), threshold), "neighbours"))
     links = found[0]
     for more in found[1:]:
         links = links.union(more)
-    return (links.where(F.col("similar") >= threshold - MARGIN)
-            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+    return links.where(_may_join(threshold)).select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
 def _exact(links: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
@@ -159,33 +198,15 @@ def count_links(groups: DataFrame, threshold: float) -> DataFrame:
             .groupBy("node").agg(F.sum("links").alias("links")))
 
 
-def audit_recall(vectors: DataFrame, links: DataFrame, threshold: float) -> float:
-    """Share of the links of some vectors that were found, counted against all others in blocks."""
-    chosen = vectors.orderBy(F.xxhash64("node", F.lit("audit"))).limit(AUDITED).select("node", "unit").toPandas()
-    if chosen.empty:
-        return 1.0
-    nodes, queries = chosen["node"].to_numpy(), np.stack(chosen["unit"])
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = queries @ _rows(batch.column("unit")).T >= threshold
-            linked &= nodes[:, None] != batch.column("node").to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(linked @ batch.column("copies").to_numpy())], ["node", "all_links"])
-
-    truth = vectors.select("node", "unit", "copies").mapInArrow(run, "node long, all_links long").groupBy("node").agg(F.sum("all_links").alias("all_links"))
-    found, there = truth.join(links, "node", "left").agg(F.sum(F.least(F.coalesce("links", F.lit(0)), "all_links")), F.sum("all_links")).first()
-    return found / there if there else 1.0
-
-
 def near_duplicate_embeddings(embeddings: DataFrame, key: str, embedding: str, threshold: float = 0.95) -> DataFrame:
     """Link embeddings whose cosine is at least ``threshold``.
 
     Equal vectors are first merged into one.  NN-descent then refines a
     neighbour graph, starting from random orders, by comparing neighbours of
-    neighbours.  A list can be full of links and hide more, so the lists of
-    linked vectors are enlarged to their whole group and counted in full.  An
-    audit compares some vectors with all others; the search is repeated with
-    other orders, keeping all links, until enough of theirs are found.
+    neighbours.  Linked vectors form groups, and the search is repeated with
+    other orders for links between groups, until it finds none.  Every
+    repetition joins groups, so this ends.  At last all links inside each group
+    are counted in full.
 
     Returns ``key``, ``n_links``, ``component_id`` (the smallest linked key,
     directly or over others) and ``kept``, one row per row.  Vectors that are
@@ -204,16 +225,18 @@ def near_duplicate_embeddings(embeddings: DataFrame, key: str, embedding: str, t
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(half, pa.binary())], [*batch.schema.names, "half"])
 
     vectors = stored(merged.mapInArrow(halve, "unit array<double>, node long, copies long, half binary"), "vectors")
+    grouped = vectors.withColumn("component", F.col("node"))
     links = None
-    for attempt in range(ATTEMPTS):
-        more = _exact(search_links(vectors, max(width, 1), threshold, attempt), vectors, threshold)
-        links = stored(more if links is None else links.union(more).distinct(), "links")
-        groups = stored(connected_components(links), "groups")
-        counted = stored(count_links(vectors.drop("half").join(groups, "node"), threshold), "link-counts")
-        if audit_recall(vectors, counted, threshold) >= RECALL:
+    for seed in count():
+        more = stored(_exact(search_links(grouped, max(width, 1), threshold, seed), vectors, threshold), "links")
+        if more.isEmpty():
             break
-    classes = (vectors.select("unit", "node", "copies").join(groups, "node", "left").join(counted, "node", "left")
-               .select("unit", F.coalesce("component", "node").alias("component_id"),
+        links = more if links is None else links.union(more)
+        groups = stored(connected_components(links), "groups")
+        grouped = stored(vectors.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "grouped-vectors")
+    counted = count_links(grouped.join(groups.select("node"), "node") if links is not None else grouped.limit(0), threshold)
+    classes = (grouped.select("unit", "node", "copies", "component").join(counted, "node", "left")
+               .select("unit", F.col("component").alias("component_id"),
                        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     return (rows.join(classes, "unit", "left")
             .select(F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"),

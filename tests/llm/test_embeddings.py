@@ -49,3 +49,28 @@ def test_tables_without_usable_vectors(spark):
     assert near_duplicate_embeddings(nothing, "vec_id", "embedding").count() == 0
     unusable = spark.createDataFrame([(1, None, 1, "x", 2), (2, [0.0], 1, "x", 2)], SCHEMA)
     assert [tuple(r) for r in near_duplicate_embeddings(unusable, "vec_id", "embedding").orderBy("vec_id").collect()] == [(1, 0, 1, True), (2, 0, 2, True)]
+
+
+def near(rng, centre, cosine, count):
+    """Made-up vectors of length 1 at this cosine from ``centre``."""
+    away = rng.standard_normal((count, len(centre)))
+    away -= (away @ centre)[:, None] * centre
+    return cosine * centre + math.sqrt(1 - cosine ** 2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+
+
+def compare(spark, vectors):
+    rows = [(i, [float(np.float32(x)) for x in v]) for i, v in enumerate(vectors)]
+    got = near_duplicate_embeddings(spark.createDataFrame([(i, v, 1, "x", 2) for i, v in rows], SCHEMA), "vec_id", "embedding").collect()
+    want = brute_force(rows, 0.95)
+    return sum((r.n_links, r.component_id) != want[r.vec_id] for r in got)
+
+
+def test_tight_groups_that_are_linked_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "ORDERS", 1)  # the groups seldom stand side by side
+    rng = np.random.default_rng(5)
+    vectors = []
+    for _ in range(6):
+        centre = near(rng, np.eye(64)[0], 0.0, 1)[0]
+        for middle in (centre, near(rng, centre, 0.958, 1)[0]):
+            vectors += list(near(rng, middle, 0.99999, 40))
+    assert compare(spark, vectors) == 0
