@@ -25,6 +25,8 @@ PLANES = 24
 ROUNDS = 3
 #: Vectors of a group that are compared with each other in one piece when all links are counted.
 BLOCK = 1000
+#: So many groups and so many single vectors are checked against the whole table.
+AUDITED = 1000
 #: Searches use half precision; what comes this close to the threshold is checked in double precision.
 MARGIN = 0.01
 
@@ -198,13 +200,40 @@ def count_links(groups: DataFrame, threshold: float) -> DataFrame:
             .groupBy("node").agg(F.sum("links").alias("links")))
 
 
+def missed_links(vectors: DataFrame, threshold: float, seed: int) -> DataFrame:
+    """Links that lead out of a group, for some vectors that are compared with the whole table.
+
+    Expects ``node``, ``component`` and ``unit``.  Every group is drawn as one
+    vector, so large groups do not hide the others, and vectors without a link
+    are drawn on their own.  Links inside a group are never missed.
+    """
+    turn = F.xxhash64("node", F.lit(seed))
+    drawn = vectors.groupBy("component").agg(F.min_by("node", turn).alias("node"), (F.count(F.lit(1)) > 1).alias("linked"))
+    some = lambda rows: rows.orderBy(turn).limit(AUDITED).select("node")
+    chosen = vectors.join(some(drawn.where("linked")).union(some(drawn.where("not linked"))), "node").select("node", "component", "unit").toPandas()
+    if chosen.empty:
+        return vectors.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    nodes, groups, queries = chosen["node"].to_numpy(), chosen["component"].to_numpy(), np.stack(chosen["unit"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), BLOCK):
+                part = batch.slice(at, BLOCK)
+                missed = queries @ _rows(part.column("unit")).T >= threshold
+                a, b = np.nonzero(missed & (groups[:, None] != part.column("component").to_numpy()))
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(part.column("node").to_numpy()[b])], ["a", "b"])
+
+    return vectors.select("node", "component", "unit").mapInArrow(run, "a long, b long")
+
+
 def near_duplicate_embeddings(embeddings: DataFrame, key: str, embedding: str, threshold: float = 0.95) -> DataFrame:
     """Link embeddings whose cosine is at least ``threshold``.
 
     Equal vectors are first merged into one.  NN-descent then refines a
     neighbour graph, starting from random orders, by comparing neighbours of
     neighbours.  Linked vectors form groups, and the search is repeated with
-    other orders for links between groups, until it finds none.  Every
+    other orders for links between groups, until it finds none and an audit
+    that compares some vectors with all others finds none either.  Every
     repetition joins groups, so this ends.  At last all links inside each group
     are counted in full.
 
@@ -229,6 +258,8 @@ def near_duplicate_embeddings(embeddings: DataFrame, key: str, embedding: str, t
     links = None
     for seed in count():
         more = stored(_exact(search_links(grouped, max(width, 1), threshold, seed), vectors, threshold), "links")
+        if more.isEmpty():
+            more = stored(missed_links(grouped, threshold, seed), "links")
         if more.isEmpty():
             break
         links = more if links is None else links.union(more)

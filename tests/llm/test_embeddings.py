@@ -74,3 +74,14 @@ def test_tight_groups_that_are_linked_with_each_other(spark, monkeypatch):
         for middle in (centre, near(rng, centre, 0.958, 1)[0]):
             vectors += list(near(rng, middle, 0.99999, 40))
     assert compare(spark, vectors) == 0
+
+
+def test_pairs_beside_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "ORDERS", 1)  # a single search misses many pairs
+    monkeypatch.setattr(embeddings, "ROUNDS", 0)
+    rng = np.random.default_rng(6)
+    vectors = list(near(rng, np.eye(64)[0], 0.99, 400))
+    for _ in range(150):
+        one = near(rng, np.eye(64)[0], 0.0, 1)[0]
+        vectors += [one, near(rng, one, 0.955, 1)[0]]
+    assert compare(spark, vectors) == 0
