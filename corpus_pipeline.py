@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apledger.llm.bpe import encode_and_decode
@@ -23,6 +23,16 @@ from apledger.session import stored
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def precedence() -> Column:
+    """Of several equal documents the smallest ``doc_id`` stays, and one without only if all lack it."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Store the documents with a key of each row, since a ``doc_id`` may be missing or repeated."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents in a language; those without any letter go.  A missing label is filled in."""
     filters = train_language_filters(docs, "doc_id", "text", "lang")
@@ -32,21 +42,25 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each text, whatever the case of its letters."""
-    groups = exact_groups(docs, "doc_id", fold_case(F.col("text")))
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").select(*COLUMNS)
+    rows = with_row_keys(docs)
+    groups = exact_groups(rows.withColumn("first", precedence()), "first", fold_case(F.col("text")))
+    return rows.join(groups.where("kept").select("first.row_key"), "row_key", "left_semi").select(*COLUMNS)
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    groups = simhash_groups(docs, "doc_id", "text", words=3, distance=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*COLUMNS)
+    rows = with_row_keys(docs)
+    groups = simhash_groups(rows, "row_key", "text", words=3, distance=3)
+    kept = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(precedence()).alias("first"))
+    return rows.join(kept.select("first.row_key"), "row_key", "left_semi").select(*COLUMNS)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or drop documents until each source has its share of the words."""
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
-    copies = take_copies(mix(sized, SOURCE_WEIGHTS)).select("doc_id")
-    return docs.join(copies, "doc_id").select(*COLUMNS)
+    rows = with_row_keys(docs)
+    sized = stored(rows.select("row_key", "doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    copies = take_copies(mix(sized, SOURCE_WEIGHTS)).select("row_key")
+    return rows.join(copies, "row_key").select(*COLUMNS)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -32,3 +32,19 @@ def test_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES:
         result = stage(spark, docs, "")
         assert result.count() == 0
+
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def test_missing_and_repeated_ids(spark):
+    texts = [" ".join(f"{chr(97 + i)}{i * j * j % 97}" for j in range(200)) for i in range(8)]
+    ids = [None, None, 7, 7, 7, 1, 2, 3]
+    rows = [(i, t, "en", "a", len(t)) for i, t in zip(ids, texts)] + [(None, texts[5], "en", "a", 1), (7, texts[2], "en", "a", 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for stage in (corpus_pipeline.distinct_texts, corpus_pipeline.distinct_contents):
+        left = stage(spark, docs, "").collect()
+        assert sorted(r.text for r in left) == sorted(texts)
+        assert Counter(r.doc_id for r in left) == Counter(ids)
+    mixed = Counter(r.text for r in corpus_pipeline.weighted_sources(spark, spark.createDataFrame(rows[:8], SCHEMA), "").collect())
+    assert set(mixed) == set(texts) and max(mixed.values()) <= 2
