@@ -34,10 +34,10 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a language; those without any letter go.  A missing label is filled in."""
+    """Keep documents in a language; those without any letter go.  ``lang`` becomes the recognised language."""
     filters = train_language_filters(docs, "doc_id", "text", "lang")
     return (predict_language(docs, "text", filters).where(F.col("lang_pred") != UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS))
+            .withColumn("lang", F.col("lang_pred")).select(*COLUMNS))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -48,3 +48,11 @@ def test_missing_and_repeated_ids(spark):
         assert Counter(r.doc_id for r in left) == Counter(ids)
     mixed = Counter(r.text for r in corpus_pipeline.weighted_sources(spark, spark.createDataFrame(rows[:8], SCHEMA), "").collect())
     assert set(mixed) == set(texts) and max(mixed.values()) <= 2
+
+
+def test_language_is_the_recognised_one(spark):
+    words = {"en": "the with from which their would there been".split(), "de": "nicht werden einer durch zwischen können über auch".split()}
+    rows = [(i, " ".join(words[name][(i * j + j) % 8] for j in range(60)), name, "a", 1) for name in words for i in range(1, 40)]
+    wrong = (100, " ".join(words["de"]), "en", "a", 1)  # a made-up wrong label
+    found = corpus_pipeline.known_language(spark, spark.createDataFrame([*rows, wrong], SCHEMA), "")
+    assert [r.lang for r in found.where("doc_id = 100").collect()] == ["de"]
