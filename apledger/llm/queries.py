@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apledger.llm.bpe import encode_and_decode
+from apledger.llm.decontamination import find_passages
 from apledger.llm.embeddings import near_duplicate_embeddings
 from apledger.llm.exact import exact_groups, fold_case
 from apledger.llm.langid import predict_language, train_language_filters
 from apledger.llm.mixing import mix, word_count
 from apledger.llm.passages import remove_repeats
+from apledger.llm.periodic import collapse_runs
+from apledger.llm.search import build_index, search
 from apledger.llm.secrets import RULES, scan_versions, span_text
 from apledger.llm.sharding import assign_shards, rendezvous_shard
 from apledger.llm.simhash import simhash_groups
@@ -101,3 +104,35 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return (remove_repeats(documents(spark, folder), "doc_id", "text", length=400)
             .select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
                     F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def repetition_report(documents: DataFrame) -> DataFrame:
+    """How often each document repeats itself word for word, its longest run, and a digest of what is left once per run.
+
+    Expects ``doc_id`` and ``text``.  Of equally long runs the first one counts, then that of the smallest period.
+    """
+    found = collapse_runs(documents, "doc_id", "text")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    start, length, period = -longest["start"], longest["length"], -longest["period"]
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+                        F.floor(1000 * length / period).alias("exponent_milli"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/benchmark.parquet")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of 10 words, or short items as a whole, from the benchmark."""
+    found = find_passages(documents(spark, folder), benchmark(spark, folder), "doc_id", "text", "item_id", "text")
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, h: total + h["words"])
+    names = F.array_sort(F.transform("items", lambda i: i.cast("string")))
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"), "hits")
+
+
+def benchmark_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for the text of each benchmark item."""
+    return search(build_index(documents(spark, folder), "doc_id", "text"), benchmark(spark, folder), "item_id", "text")
