@@ -19,7 +19,8 @@ def _star(links: DataFrame, both_ways: bool) -> DataFrame:
     else:
         around = links
     around = around.toDF("node", "other")
-    smallest = around.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("least", "node"))
+    # Stored, so that the join can split a node with very many neighbours over several tasks.
+    smallest = stored(around.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("least", "node")), "smallest-neighbours")
     moved = around.join(smallest, "node")
     if both_ways:
         moved = moved.where(F.col("other") > F.col("node")).select(F.col("other").alias("high"), F.col("least").alias("low"))

@@ -65,20 +65,23 @@ def mix(documents: DataFrame, weights: Sequence[float], volume: float = 1.5, mos
     """
     targets = source_targets(documents, weights, volume, most)
     rate = F.when(F.col("source_size") > 0, F.round(F.col("target") / F.col("source_size") * COPY)).otherwise(0)
-    targets = targets.select(F.col("source").alias("_source"), "source_size", "target", rate.cast("long").alias("_rate"))
+    targets = targets.select("source", "source_size", "target", rate.cast("long").alias("rate"))
     kept = [c for c in documents.columns if c not in ("source_size", "target", "copies")]
-    dealt = (documents.select(*kept).join(targets, F.col("source").eqNullSafe(F.col("_source")))
-             .withColumn("_group", F.concat(F.when(F.col("source").isNull(), "-").otherwise("+"), F.coalesce("source", F.lit(""))))
-             .withColumn("_band", F.floor(F.log2(F.col("size") + 1) * 8))
-             .withColumn("_part", F.pmod(F.xxhash64(key), F.lit(PARTS))))
-    summed = prefix_sum(dealt, ["_group"], ["_band", "_part"], ["size", key], "_rate", "_before")
-    start = F.col("_before") + F.pmod(F.xxhash64("_group", F.lit(seed)), F.lit(COPY))
-    crossed = F.expr(f"(_start + _rate) div {COPY} - _start div {COPY}")
-    return (summed.withColumn("_start", start).withColumn("copies", crossed)
-            .select(*kept, "source_size", "target", "copies"))
+    records = documents.select(F.struct(*kept).alias("record"))  # its columns may have any names
+    source, size, name = F.col("record.source"), F.col("record.size"), F.col("record")[key]
+    dealt = (records.join(targets, source.eqNullSafe(targets["source"]))
+             .withColumn("group", F.concat(F.when(source.isNull(), "-").otherwise("+"), F.coalesce(source, F.lit(""))))
+             .withColumn("band", F.floor(F.log2(size + 1) * 8))
+             .withColumn("part", F.pmod(F.xxhash64(name), F.lit(PARTS))))
+    summed = prefix_sum(dealt, ["group"], ["band", "part"], [size, name], "rate", "before")
+    start = F.col("before") + F.pmod(F.xxhash64("group", F.lit(seed)), F.lit(COPY))
+    crossed = F.expr(f"(start + rate) div {COPY} - start div {COPY}")
+    return (summed.withColumn("start", start).withColumn("copies", crossed)
+            .select("record.*", "source_size", "target", "copies"))
 
 
 def take_copies(mixed: DataFrame) -> DataFrame:
     """The mix itself: every document as often as ``copies`` says."""
     return (mixed.where(F.col("copies") > 0)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).drop("_copy"))
+            .select(F.struct(*mixed.columns).alias("record"), F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
+            .select("record.*"))

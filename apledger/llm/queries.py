@@ -52,9 +52,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
-def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Where the documents hold passwords, access keys and long hexadecimal strings."""
-    found = scan_versions(documents(spark, folder), "doc_id", "text", run_dir(spark, "secret-ledger"))
+def document_secrets(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Where the documents hold passwords, access keys and long hexadecimal strings.
+
+    With the ``ledger`` folder of earlier runs only new contents are scanned.
+    """
+    found = scan_versions(documents(spark, folder), "doc_id", "text", ledger or run_dir(spark, "secret-ledger"))
     of_kind = lambda n: F.size(F.filter("spans", lambda s: s["rule"] == n)).cast("long")
     return found.select("doc_id", *[of_kind(n).alias(f"n_{r.kind}") for n, r in enumerate(RULES)],
                         F.sha2(span_text(F.col("spans")), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
@@ -70,7 +73,7 @@ def word_bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str | None
 
 def held_out() -> Column:
     """The quarter of the documents from which no language is learned."""
-    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +106,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return (remove_repeats(documents(spark, folder), "doc_id", "text", length=400)
             .select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
-                    F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")))
+                    F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                    F.octet_length("kept").cast("long").alias("n_kept")))
 
 
 def repetition_report(documents: DataFrame) -> DataFrame:

@@ -43,7 +43,10 @@ def content_address(text: Column) -> Column:
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """The ledger in a folder; empty where nothing has been scanned yet."""
+    """The ledger in a folder; empty where nothing has been scanned yet.
+
+    Scans that overlap in time may both record a content.
+    """
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(path)
     except AnalysisException as error:
@@ -105,7 +108,8 @@ def scan_versions(versions: DataFrame, key: str, text: str, ledger_path: str) ->
                 .select("v.blob", "v.text"))
     (find_spans(contents).select("blob", F.lit(RULES_VERSION).alias("rules_version"), "spans")
      .write.mode("append").parquet(ledger_path))
-    secrets = current().where(F.size("spans") > 0).select("blob", "spans")
+    # Equal contents have equal spans, so of several ledger rows any one will do.
+    secrets = current().where(F.size("spans") > 0).select("blob", "spans").dropDuplicates(["blob"])
     return (addressed.join(secrets, "blob", "left")
             .select(F.col("key").alias(key), F.coalesce("spans", F.array().cast(
                 "array<struct<start:int,rule:int,end:int>>")).alias("spans")))

@@ -39,11 +39,9 @@ def assign_shards(records: DataFrame, key: str, weights: Sequence[float]) -> Dat
     same shard and get slots of their own.  An empty table stays empty.
     """
     others = [c for c in records.columns if c not in ("shard", "slot")]
-    placed = (records.select(*others, rendezvous_shard(F.col(key), weights).alias("shard"))
-              .withColumn("_part", F.pmod(F.xxhash64(key, F.lit("part")), F.lit(PARTS)).cast("int"))
-              .withColumn("_one", F.lit(1).cast("long")))
-    return (prefix_sum(placed, ["shard"], ["_part"], others, "_one", "slot")
-            .select(*others, "shard", "slot"))
+    placed = records.select(F.struct(*others).alias("record"), rendezvous_shard(F.col(key), weights).alias("shard"),
+                            F.pmod(F.xxhash64(key, F.lit("part")), F.lit(PARTS)).cast("int").alias("part"), F.lit(1).cast("long").alias("one"))
+    return prefix_sum(placed, ["shard"], ["part"], ["record"], "one", "slot").select("record.*", "shard", "slot")
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

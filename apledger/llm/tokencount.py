@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Sequence
 
 import ahocorasick
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
+from apledger.llm.bpe import SPACE
 from apledger.llm.tables import bounded_batches, slices
 
 WORD_START = "▁"
@@ -18,6 +20,8 @@ WORD_START = "▁"
 UNKNOWN_PENALTY = 10.0
 #: Distinct words whose counts a worker remembers before it starts afresh.
 REMEMBERED = 500_000
+#: Unicode white space; str.split() would also split at U+001C to U+001F.
+_SPACES = re.compile(f"[{SPACE}]+")
 
 
 class UnigramCounter:
@@ -68,7 +72,7 @@ class UnigramCounter:
         if len(self._counts) > REMEMBERED:
             self._counts.clear()
         total, counts = 0, self._counts
-        for word in (text or "").split():
+        for word in filter(None, _SPACES.split(text or "")):
             if word not in counts:
                 counts[word] = self.word(word)
             total += counts[word]

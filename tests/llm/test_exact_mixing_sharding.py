@@ -26,9 +26,9 @@ def ascii_lower(text):
 
 
 @pytest.mark.parametrize("largest", [True, False])
-@pytest.mark.parametrize("run_rows", [10_000, 1])
-def test_exact_groups_match_brute_force(spark, monkeypatch, largest, run_rows):
-    monkeypatch.setattr(exact, "RUN_ROWS", run_rows)  # 1: every repeated text is split into runs
+@pytest.mark.parametrize("run_bytes", [16 << 20, 20])
+def test_exact_groups_match_brute_force(spark, monkeypatch, largest, run_bytes):
+    monkeypatch.setattr(exact, "RUN_BYTES", run_bytes)  # 20: nearly every repeated text is split into runs
     groups = defaultdict(list)
     for i, t in enumerate(TEXTS):
         groups[ascii_lower(t)].append(i)
@@ -49,10 +49,13 @@ def test_exact_groups_empty_table_and_null_keys(spark):
     assert got == Counter({(3, 3, 3, True): 2, (None, 3, 3, False): 1, (None, None, 1, True): 1})
 
 
-def test_content_is_sorted_in_one_exchange(spark):
-    plan = (rows(spark).select("doc_id", "text", F.left("text", F.lit(9)).alias("lead")).repartitionByRange("lead")
-            .groupBy("lead", "text").agg(F.collect_list("doc_id"))._jdf.queryExecution().executedPlan().toString())
-    assert "rangepartitioning" in plan and "hashpartitioning" not in plan
+def test_content_is_sorted_in_one_exchange(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(exact, "stored", lambda df, name: plans.append((name, df._jdf.queryExecution().executedPlan().toString())) or df)
+    exact_groups(rows(spark), "doc_id", F.col("text"))
+    plan = dict(plans)["exact-runs"]
+    sorted_part = plan[:plan.index("rangepartitioning")]
+    assert "hashpartitioning" not in sorted_part and "Sort" in sorted_part and "Window" in sorted_part
 
 
 def test_shards_are_gapless_and_grow_into_the_new_one(spark):
@@ -119,6 +122,13 @@ def test_mix_meets_targets(spark):
     assert take_copies(again).count() == sum(r.copies for r in got)
 
 
+def test_inputs_may_use_any_column_names(spark):
+    names = ["_part", "_rate", "part", "rate", "record", "band", "one", "group", "before", "start", "_copy", "col"]
+    data = spark.range(50).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.lit(3).cast("long").alias("size"), *[F.lit(n).alias(n) for n in names])
+    for result in (assign_shards(data, "doc_id", [1.0, 1.0]), take_copies(mix(data, (1,)))):
+        assert [tuple(r) for r in result.select(*names).distinct().collect()] == [tuple(names)]
+
+
 def test_mix_of_nothing(spark):
     empty = spark.createDataFrame([], "doc_id long, source string, size long")
     assert mix(empty, (1,)).count() == 0

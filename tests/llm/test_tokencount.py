@@ -41,7 +41,7 @@ def test_public_vocabulary(pieces, monkeypatch):
 
 
 def test_whole_table(spark, pieces):
-    texts = [None, "", " \n ", "same words", "same words", "word " * 50_000, "z" * 30_000]
+    texts = [None, "", " \n ", "x\x1cy \x1f z", "same words", "same words", "word " * 50_000, "z" * 30_000]
     data = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, n_tokens string")
     got = {r.doc_id: r.n_tokens for r in count_tokens(data, "doc_id", "text", pieces).collect()}
     assert got == {i: len(library(pieces).encode(t or "").ids) for i, t in enumerate(texts)}
