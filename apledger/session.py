@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,10 +75,35 @@ def session_conf(spark: SparkSession, **settings: str):
                 spark.conf.set(k, v)
 
 
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has written."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@contextmanager
+def intermediates(spark: SparkSession):
+    """Remove what :func:`stored` writes inside the block once the block ends.
+
+    DataFrames read their intermediates only when they are run, so results
+    must be written or collected inside the block.
+    """
+    token = _written.set([])
+    try:
+        yield
+    finally:
+        written = _written.get()
+        _written.reset(token)
+        for path in written:
+            remove_folder(spark, path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame reliably in the shared folder and drop its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return stored(df, "lineage")
 
 
 def stored(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
@@ -91,6 +117,8 @@ def stored(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     bytes, and only where the table is small.
     """
     path = run_dir(df.sparkSession, name)
+    if (written := _written.get()) is not None:
+        written.append(path)
     if by:
         df.hint("rebalance", by).write.partitionBy(by).parquet(path)
     else:

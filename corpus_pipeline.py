@@ -18,7 +18,8 @@ from apledger.llm.langid import UNDETERMINED, predict_language, train_language_f
 from apledger.llm.mixing import mix, take_copies, word_count
 from apledger.llm.queries import SOURCE_WEIGHTS
 from apledger.llm.simhash import simhash_groups
-from apledger.session import stored
+from apledger.operators.ordering import with_positions
+from apledger.session import intermediates, remove_folder, run_dir, stored
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -29,8 +30,17 @@ def precedence() -> Column:
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """Store the documents with a key of each row, since a ``doc_id`` may be missing or repeated."""
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    """Add a key of each row, since a ``doc_id`` may be missing or repeated: its file's number and its place in that file.
+
+    The key is the same however often the files are read, so documents just
+    read from files are not written again.
+    """
+    just_read = docs.inputFiles() and docs._jdf.queryExecution().analyzed().children().isEmpty()
+    if not just_read:
+        docs = stored(docs.select(*COLUMNS), "keyed-documents")
+    placed = docs.select(*COLUMNS, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    files = stored(with_positions(placed.select("file").distinct(), [F.col("file")]), "document-files")
+    return placed.join(files, "file").select(*COLUMNS, (F.shiftleft("position", 40) + F.col("row")).alias("row_key"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -79,8 +89,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of a folder."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    """Apply all stages to the documents of a folder.
+
+    Only the result stays; what a stage has written goes once the next one is done.
+    """
+    docs, before = spark.read.parquet(f"{folder}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-").lower())
+        path = run_dir(spark, name.replace(" ", "-").lower())
+        with intermediates(spark):
+            stage(spark, docs, folder).write.parquet(path)
+        docs = spark.read.parquet(path)
+        if before:
+            remove_folder(spark, before)
+        before = path
     return docs
