@@ -18,7 +18,7 @@ from apledger.llm.words import split_words
 from apledger.session import stored
 
 #: Text of one index segment.
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 4 << 20
 #: Query text that is held in memory at once; more queries take several passes over the index.
 BLOCK_BYTES = 1 << 20
 #: Strata that are scored first for a query; each further step takes four times as many.
