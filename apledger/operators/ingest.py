@@ -31,6 +31,10 @@ INVOICE_COLUMNS = (
     "country", "amount", "reference", "session_name", "payment_block", "is_csv", "is_reversal",
 )
 
+_TYPES = {"source_row": "bigint", "amount": "decimal(18,4)", "is_csv": "int", "is_reversal": "int"} | dict.fromkeys(
+    ("extraction_date", "week_start", "week_end", "entry_date", "posting_date", "document_date"), "date")
+INVOICE_SCHEMA = ", ".join(f"{c} {_TYPES.get(c, STRING)}" for c in INVOICE_COLUMNS)
+
 CLASSIFIED_COLUMNS = tuple(c for c in INVOICE_COLUMNS if c not in ("week_start", "week_end", "original_team_member"))
 CLASSIFIED_COLUMNS = ("extraction_date", "drop_folder", "system", "file_path", "source_row") + tuple(
     c for c in CLASSIFIED_COLUMNS if c not in ("extraction_date", "drop_folder", "system", "file_path", "source_row"))
@@ -80,12 +84,12 @@ def extract_selection(catalog: DataFrame) -> DataFrame:
             .select("drop_folder", "system", "extraction_date", "file_path", "copies"))
 
 
-def batch_selection(catalog: DataFrame, extraction_date: Column) -> DataFrame:
-    """Files a single-date re-import uses: incoming copies win, then the greatest path."""
+def batch_selection(catalog: DataFrame, extraction_date: Column | None = None) -> DataFrame:
+    """Files that a re-import of one batch, or of each batch, uses: incoming copies win, then the greatest path."""
     key = ["drop_folder", "system", "extraction_date"]
     w = Window.partitionBy(*key).orderBy(
         F.when(F.col("location") == "incoming", 0).otherwise(1), F.col("file_path").desc())
-    return (catalog.where(F.col("extraction_date") == extraction_date)
+    return ((catalog if extraction_date is None else catalog.where(F.col("extraction_date") == extraction_date))
             .withColumn("_rank", F.row_number().over(w))
             .withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy(*key)))
             .where(F.col("_rank") == 1)
@@ -265,6 +269,29 @@ def batch_reimport(t: SourceTables, extraction_date=None, cfg: PipelineConfig =
         selection = batch_selection(catalog, catalog.select(F.max("extraction_date")).scalar())
     else:
         selection = batch_selection(catalog, F.lit(extraction_date).cast("date"))
+    return import_files(t, selection, cfg)
+
+
+def due_batches(selection: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Chosen files of the batches whose files the ledger does not list yet.
+
+    The ledger's earliest batch is the first one looked at; without any batch
+    it is the latest extract.  A file that has only moved to the archive since
+    its import is the same file.
+    """
+    first = F.coalesce(ledger.select(F.min("extraction_date")).scalar(), selection.select(F.max("extraction_date")).scalar())
+    recorded = ledger.select("extraction_date", F.explode("files_processed").alias("_recorded"))
+    incoming = F.concat(F.lit("/ap/"), F.col("drop_folder"), F.lit("/incoming/"), F.regexp_extract("file_path", r"[^/]*$", 0))
+    files = selection.where(F.col("extraction_date") >= first)
+    # An incoming copy that is chosen has its own path here, so an older archive copy of it does not count.
+    names = files.withColumn("_recorded", F.explode(F.array_distinct(F.array("file_path", incoming))))
+    known = names.join(recorded, ["extraction_date", "_recorded"], "left_semi").select("file_path")
+    new = files.join(known, "file_path", "left_anti").select("extraction_date")
+    return files.join(new.distinct(), "extraction_date", "left_semi")
+
+
+def import_files(t: SourceTables, selection: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
+    """Invoice rows and ledger rows of the batches in a selection of files, each over its own rows."""
     selection = stored(selection, "selection")
     classified = classified_postings(t, selection, cfg)
     window = stored(import_window(team_entry_dates(t, selection, cfg), selection), "import-window")

@@ -291,13 +291,17 @@ def backlog_flow(snapshot_rows: DataFrame) -> DataFrame:
     return flow.withColumn("cleared", F.coalesce(F.lag("open").over(by_mailbox) - F.col("carried"), F.lit(0)))
 
 
-def apply_latest(files: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Per (mailbox, list) the valid file with the greatest name replaces the table."""
-    st = files["status"]
+def applied_status(st: DataFrame) -> DataFrame:
+    """Tell the valid file with the greatest name per mailbox and list, which is applied, from those it supersedes."""
     latest = F.max(F.when(F.col("status") == "valid", F.col("file_name"))).over(Window.partitionBy("mailbox", "list_name"))
     status = (F.when(F.col("status") != "valid", F.col("status"))
               .when(F.col("file_name") == latest, F.lit("applied")).otherwise(F.lit("superseded")))
-    statuses = st.withColumn("status", status)
+    return st.withColumn("status", status)
+
+
+def apply_latest(files: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Per (mailbox, list) the valid file with the greatest name replaces the table."""
+    statuses = applied_status(files["status"])
     applied = statuses.where(F.col("status") == "applied").select("file_name")
     out = {"status": statuses}
     for name in TABLE_OF_LIST.values():

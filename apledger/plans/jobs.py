@@ -12,7 +12,7 @@ from apledger.operators import audit, detail
 from apledger.plans import orchestration
 from apledger.plans.pipeline import Pipeline
 from apledger.plans.storage import InvoiceStore
-from apledger.session import run_dir, stored, write_text_file
+from apledger.session import intermediates, run_dir, stored, write_text_file
 
 
 # Import -------------------------------------------------------------------
@@ -472,14 +472,24 @@ def canonical_records(spark: SparkSession, root: str) -> DataFrame:
 
 # Composed runs ------------------------------------------------------------------
 
-def daily_run(spark: SparkSession, root: str) -> DataFrame:
-    """Latest batch import, reassignment, correction folds, export and archive plan; one row per step."""
-    return orchestration.daily_run(Pipeline(spark, root), run_dir(spark, "daily_run"))
+def daily_run(spark: SparkSession, root: str, site: str | None = None) -> DataFrame:
+    """Import of new batches, reassignment, correction folds, export and archive plan; one row per step.
+
+    ``site`` is the folder that keeps the tables from day to day; without one, a new site is begun.
+    """
+    site = site or run_dir(spark, "daily_run")
+    with intermediates(spark):
+        return orchestration.daily_run(Pipeline(spark, root), site)
 
 
-def productivity_export(spark: SparkSession, root: str) -> DataFrame:
-    """Serving tables of the productivity dashboard; one row per table written."""
-    return orchestration.productivity_export(Pipeline(spark, root), run_dir(spark, "productivity_export"))
+def productivity_export(spark: SparkSession, root: str, site: str | None = None) -> DataFrame:
+    """Serving tables of the productivity dashboard; one row per table, with the rows written.
+
+    Of an earlier export in ``site`` only changed weeks are written again.
+    """
+    site = site or run_dir(spark, "productivity_export")
+    with intermediates(spark):
+        return orchestration.productivity_export(Pipeline(spark, root), site)
 
 
 def release_gate(spark: SparkSession, root: str, site: str | None = None) -> DataFrame:

@@ -2,56 +2,81 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from apledger.config import DEFAULT_CONFIG, PipelineConfig
 from apledger.operators import audit, ingest, productivity, sla, summaries
 from apledger.plans.pipeline import Pipeline
-from apledger.plans.storage import InvoiceStore, new_load_id
+from apledger.plans.storage import InvoiceStore
+from apledger.plans.versions import VersionedTables, replace_tables
 from apledger.session import stored
+from apledger.sources.tables import SourceTables
 from apledger.streaming.inbox import path_exists
 
 STEP_SCHEMA = "step string, table_name string, rows bigint"
 
 
-def _step(spark: SparkSession, step: str, table: str, rows: int) -> DataFrame:
-    return spark.createDataFrame([(step, table, int(rows))], STEP_SCHEMA)
+def _steps(spark: SparkSession, steps: list[tuple[str, str, int]]) -> DataFrame:
+    return spark.createDataFrame(steps, STEP_SCHEMA)
 
 
-def _write(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> int:
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def _write(df: DataFrame, path: str) -> int:
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path).count()
 
 
+def _content(rows: DataFrame, by: str) -> DataFrame:
+    """Number of rows per part, and a checksum that does not depend on their order."""
+    plain = [F.array_sort(F.map_entries(f.name)) if isinstance(f.dataType, T.MapType) else F.col(f.name) for f in rows.schema.fields]
+    checksum = F.sum(F.xxhash64(*plain).cast("decimal(38,0)")).cast("string")
+    return rows.groupBy(F.col(by).alias("part")).agg(F.count(F.lit(1)).alias("rows"), checksum.alias("checksum"))
+
+
+def export_changed_weeks(tables: dict[str, DataFrame], site: VersionedTables) -> dict[str, int]:
+    """Bring the published tables up to date by writing only the weeks whose content differs.
+
+    Weeks that no table holds any more go.  Readers see all changes at once.
+    Only a checksum per table and week reaches the driver.  Returns the rows
+    written per table.
+    """
+    spark, by = site.spark, site.by
+    found = reduce(DataFrame.unionByName, [_content(rows, by).withColumn("name", F.lit(name)) for name, rows in tables.items()])
+    new, old = defaultdict(dict), defaultdict(dict)
+    for r in found.collect():
+        new[r.part][r.name] = (r.rows, r.checksum)
+    for r in site.read("contents", f"{by} date, name string, rows long, checksum string").collect():
+        old[r[by]][r.name] = (r.rows, r.checksum)
+    changed = sorted(week for week in {*new, *old} if new.get(week) != old.get(week))
+    if changed:
+        contents = [(week, name, *what) for week in changed for name, what in new.get(week, {}).items()]
+        # Weeks that are gone stay listed as parts without rows.
+        site.replace({name: rows.where(F.col(by).isin(changed)) for name, rows in tables.items()}
+                     | {"contents": spark.createDataFrame(contents, f"{by} date, name string, rows long, checksum string").coalesce(1)}, changed)
+    return {name: sum(new[week][name][0] for week in changed if name in new.get(week, {})) for name in tables}
+
+
 def productivity_export(p: Pipeline, out: str) -> DataFrame:
-    """Serving tables: credited weekly buckets by tier, channel and week; day buckets; detail; trend cube."""
-    spark = p.spark
+    """Serving tables of the dashboard: credited buckets by week and day, detail and trend cube, with the tier of each week.
+
+    ``out`` may hold an earlier export, of which unchanged weeks stay.
+    """
     if p.invoices.isEmpty():
         raise ValueError("nothing to export: the invoice table is empty")
     weekly, daily, _ = p.credited
-    tiers = productivity.week_tiers(p.week_index, p.cfg)
-    index = p.week_index.join(tiers.select("extraction_date", "channel", "position", "tier"),
-                              ["extraction_date", "channel"])
-    buckets = weekly.join(index.select("extraction_date", "channel", "tier", "week_start"), ["extraction_date", "channel"])
-    steps = [
-        _step(spark, "export", "week_index", _write(index, f"{out}/week_index")),
-        _step(spark, "export", "weekly_buckets", _write(buckets, f"{out}/weekly_buckets", ("tier", "channel"))),
-        _step(spark, "export", "daily_buckets", _write(daily, f"{out}/daily_buckets", ("channel",))),
-        _step(spark, "export", "detail", _write(summaries.invoice_detail(p.invoices), f"{out}/detail")),
-        _step(spark, "export", "trend_cube", _write(productivity.trend_cube(weekly, p.week_index, p.cfg),
-                                                    f"{out}/trend_cube")),
-        _step(spark, "export", "filter_domains", _write(productivity.filter_domains(weekly), f"{out}/filter_domains")),
-    ]
-    out_df = steps[0]
-    for s in steps[1:]:
-        out_df = out_df.unionByName(s)
-    return out_df
+    tiers = productivity.week_tiers(p.week_index, p.cfg).select("extraction_date", "channel", "position", "tier")
+    index = p.week_index.join(tiers, ["extraction_date", "channel"])
+    written = export_changed_weeks({
+        "week_index": index,
+        "weekly_buckets": weekly.join(index.select("extraction_date", "channel", "tier", "week_start"), ["extraction_date", "channel"]),
+        "daily_buckets": daily, "detail": summaries.invoice_detail(p.invoices),
+        "trend_cube": productivity.trend_cube(weekly, p.week_index, p.cfg)}, VersionedTables(p.spark, f"{out}/weeks", "extraction_date"))
+    replace_tables(p.spark, f"{out}/filters", {"filter_domains": productivity.filter_domains(weekly)})
+    return _steps(p.spark, [("export", name, rows) for name, rows in written.items()])
 
 
 def release_checks(p: Pipeline) -> DataFrame:
@@ -78,53 +103,48 @@ def release_checks(p: Pipeline) -> DataFrame:
 
 
 def publish_if_green(p: Pipeline, checks: DataFrame, site: str) -> bool:
-    """Export a new version of the dashboard data, unless a stage is RED.
-
-    Readers take the greatest ``version`` listed in ``published``, so a failed
-    or unfinished release leaves what they see unchanged.
-    """
+    """Bring the published dashboard data up to date, unless a stage is RED."""
     if checks.where((F.col("stage") == "overall") & (F.col("status") == "GREEN")).isEmpty():
         return False
-    version = new_load_id()
-    productivity_export(p, f"{site}/{version}")
-    p.spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(f"{site}/published")
+    productivity_export(p, site)
     return True
 
 
+def import_due_batches(t: SourceTables, store: InvoiceStore, cfg: PipelineConfig = DEFAULT_CONFIG) -> tuple[int, int]:
+    """Import the batches that have new extract files; returns how many, and their rows."""
+    due = stored(ingest.due_batches(ingest.batch_selection(ingest.extract_catalog(t.erp_lines, cfg)), store.ledger()), "due-files")
+    if due.isEmpty():
+        return 0, 0
+    batch = ingest.import_files(t, due, cfg)
+    store.replace_batches(batch["invoices"], batch["ledger"])
+    return tuple(batch["ledger"].agg(F.count(F.lit(1)), F.sum("total_rows")).first())
+
+
 def daily_run(p: Pipeline, root: str) -> DataFrame:
-    """Import the latest batch, reassign owners, fold corrections, export and plan archiving.
+    """Import new batches, reassign owners, fold corrections, export what changed and plan archiving.
 
-    The batch replaces its rows in the stored table, which keeps all other
-    batches; the export reads that table.
+    ``root`` keeps the tables from day to day: a run imports only batches
+    with new extract files, and the first run only the latest batch.
     """
     spark = p.spark
     store = InvoiceStore(spark, f"{root}/store")
-    store.replace_batches(p.imported, p.ledger)
-    batch = ingest.batch_reimport(p.tables, None, p.cfg)
-    store.replace_batches(batch["invoices"], batch["ledger"])
-    p.imported = store.invoices(batch["invoices"].schema).select(*ingest.INVOICE_COLUMNS)
-    p.ledger = store.ledger()
-    steps = [_step(spark, "import", "invoices", batch["invoices"].count()),
-             _step(spark, "import", "ledger", p.ledger.count()),
-             _step(spark, "reassign", "changed_owners",
-                   p.invoices.where(F.col("original_team_member").isNotNull()).count())]
+    batches, rows = import_due_batches(p.tables, store, p.cfg)
+    p.imported = store.invoices(T.StructType.fromDDL(ingest.INVOICE_SCHEMA))
+    p.ledger = stored(store.ledger(), "ledger")
     calendar_only = p.absences.where(F.col("source") == "calendar")
-    steps.append(_step(spark, "purge_legacy_absences", "absences", _write(calendar_only, f"{root}/absences")))
-    steps.append(_step(spark, "apply_calendar", "absence_tombstones",
-                       _write(p.calendar["tombstones"], f"{root}/absence_tombstones")))
-    steps.append(_step(spark, "apply_credit", "overrides", _write(p.credit["live"], f"{root}/overrides")))
-    steps.append(_step(spark, "apply_credit", "override_tombstones",
-                       _write(p.credit["tombstones"], f"{root}/override_tombstones")))
+    replace_tables(spark, f"{root}/corrections", {
+        "absences": calendar_only, "absence_tombstones": p.calendar["tombstones"],
+        "overrides": p.credit["live"], "override_tombstones": p.credit["tombstones"]})
     rejected = p.quarantine(p.calendar["status"], p.credit["status"])
-    steps.append(_step(spark, "quarantine", "rejected_files", rejected.count()))
-    export = productivity_export(p, f"{root}/export")
-    latest = batch["ledger"].select("extraction_date")
-    incoming = p.catalog.where(F.col("location") == "incoming").join(latest, "extraction_date", "left_semi")
-    steps.append(_step(spark, "archive_plan", "files_to_archive", incoming.count()))
-    out = steps[0]
-    for s in steps[1:]:
-        out = out.unionByName(s)
-    return out.unionByName(export)
+    incoming = p.catalog.where(F.col("location") == "incoming").join(p.ledger, "extraction_date", "left_semi")
+    steps = [("import", "batches", batches), ("import", "invoices", rows),
+             ("reassign", "changed_owners", p.invoices.where(F.col("original_team_member").isNotNull()).count()),
+             ("purge_legacy_absences", "absences", calendar_only.count()),
+             ("apply_calendar", "absence_tombstones", p.calendar["tombstones"].count()),
+             ("apply_credit", "overrides", p.credit["live"].count()),
+             ("apply_credit", "override_tombstones", p.credit["tombstones"].count()),
+             ("quarantine", "rejected_files", rejected.count()), ("archive_plan", "files_to_archive", incoming.count())]
+    return _steps(spark, steps).unionByName(productivity_export(p, f"{root}/export"))
 
 
 def sla_dashboard(report: "sla.SlaReport", tables: dict[str, DataFrame], out: str) -> DataFrame:

@@ -1,59 +1,32 @@
-"""Versioned invoice table and import ledger on plain Parquet.
-
-Parquet folders cannot be updated in place, so every import writes a new
-load: invoice rows go to ``extraction_date=D/load_id=L`` and the ledger
-gains one row per batch with that load id.  The current table is the
-ledger's latest load per batch joined back to the rows (the join prunes
-partitions).  Replacing a batch, even with nothing, is one append; a
-re-run writes the same content again, so results are idempotent and no
-file is ever removed.
-"""
+"""The stored invoice table and its import ledger, replaced batch by batch."""
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LEDGER_SCHEMA = ("extraction_date date, week_start date, week_end date, files_processed array<string>, "
-                 "systems array<string>, total_rows bigint, load_id string, imported_at timestamp")
-
+from apledger.plans.versions import VersionedTables
 
-def new_load_id() -> str:
-    """Sortable id of one import run: time first, then a random suffix."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+LEDGER_SCHEMA = ("extraction_date date, week_start date, week_end date, files_processed array<string>, "
+                 "systems array<string>, total_rows bigint, imported_at timestamp")
 
 
 class InvoiceStore:
+    """Every import, streamed or by hand, is a new version; a batch is read from the last import that held it."""
+
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.invoice_path = f"{self.root}/invoices"
-        self.ledger_path = f"{self.root}/ledger"
-
-    def replace_batches(self, invoices: DataFrame, ledger: DataFrame, load_id: str | None = None) -> str:
-        """Make ``invoices`` the content of every batch listed in ``ledger``."""
-        load_id = load_id or new_load_id()
-        (invoices.withColumn("load_id", F.lit(load_id))
-         .write.mode("append").partitionBy("extraction_date", "load_id").parquet(self.invoice_path))
-        (ledger.select("extraction_date", "week_start", "week_end", "files_processed", "systems", "total_rows")
-         .withColumn("load_id", F.lit(load_id)).withColumn("imported_at", F.current_timestamp())
-         .coalesce(1).write.mode("append").parquet(self.ledger_path))
-        return load_id
+        self.tables = VersionedTables(spark, root, "extraction_date")
+
+    def replace_batches(self, invoices: DataFrame, ledger: DataFrame) -> None:
+        """Make ``invoices`` the content of every batch listed in ``ledger``, even if there are none."""
+        batches = [r[0] for r in ledger.select("extraction_date").distinct().collect()]
+        rows = ledger.select("extraction_date", "week_start", "week_end", "files_processed", "systems", "total_rows",
+                             F.current_timestamp().alias("imported_at"))
+        self.tables.replace({"invoices": invoices, "ledger": rows.coalesce(1)}, batches)
 
     def ledger(self) -> DataFrame:
-        raw = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
-        last = raw.groupBy("extraction_date").agg(F.max_by(F.struct(*[c for c in raw.columns if c != "extraction_date"]),
-                                                           F.col("load_id")).alias("x"))
-        return last.select("extraction_date", "x.*")
+        return self.tables.read("ledger", LEDGER_SCHEMA)
 
     def invoices(self, schema: T.StructType) -> DataFrame:
-        fields = [f for f in schema.fields if f.name != "extraction_date"]
-        full = T.StructType(fields + [T.StructField("extraction_date", T.DateType()),
-                                      T.StructField("load_id", T.StringType())])
-        rows = self.spark.read.schema(full).parquet(self.invoice_path)
-        current = self.ledger().select("extraction_date", "load_id")
-        return rows.join(current, ["extraction_date", "load_id"], "left_semi").drop("load_id")
+        return self.tables.read("invoices", schema)

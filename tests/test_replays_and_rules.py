@@ -35,11 +35,11 @@ def test_a_batch_is_replaced_beside_others_and_by_nothing(spark, tmp_path):
     ledger = lambda *days: spark.createDataFrame([(d, d, d, ["f"], ["s"], 1) for d in days],
                                                  "extraction_date date, week_start date, week_end date, files_processed array<string>, systems array<string>, total_rows long")
     other = DAY - dt.timedelta(7)
-    store.replace_batches(rows((DAY, "old"), (other, "other")), ledger(DAY, other), "1-a")
-    store.replace_batches(rows((DAY, "lost attempt")), ledger(DAY).limit(0), "2-a")
-    store.replace_batches(rows((DAY, "new")), ledger(DAY), "2-b")
+    store.replace_batches(rows((DAY, "old"), (other, "other")), ledger(DAY, other))
+    store.replace_batches(rows((DAY, "lost attempt")), ledger(DAY).limit(0))
+    store.replace_batches(rows((DAY, "new")), ledger(DAY))
     assert sorted(r.file_path for r in store.invoices(schema).collect()) == ["new", "other"]
-    store.replace_batches(rows(), ledger(DAY), "3-a")
+    store.replace_batches(rows(), ledger(DAY))
     assert [r.file_path for r in store.invoices(schema).collect()] == ["other"]
 
 

@@ -133,10 +133,8 @@ def test_a_mirror_serves_only_where_the_primary_lacks_tables(spark):
     assert got == {"both": ("primary", 0, 0, 0, 0), "half": ("mirror", 0, 0, 2, 0), "bare": ("none", 0, 0, 0, 0), "odd": ("none", 0, 0, 0, 0)}
 
 
-def test_green_stages_publish_a_new_version(spark, tmp_path, monkeypatch):
+def test_green_stages_update_the_published_data(spark, tmp_path, monkeypatch):
     exports = []
     monkeypatch.setattr(orchestration, "productivity_export", lambda p, out: exports.append(out))
     checks = spark.createDataFrame([("load", "GREEN"), ("overall", "GREEN")], "stage string, status string")
-    source = type("Source", (), {"spark": spark})()
-    assert all(orchestration.publish_if_green(source, checks, str(tmp_path)) for _ in range(2))
-    assert sorted(r.version for r in spark.read.parquet(str(tmp_path / "published")).collect()) == [e.rsplit("/", 1)[1] for e in exports]
+    assert orchestration.publish_if_green(None, checks, str(tmp_path)) and exports == [str(tmp_path)]
