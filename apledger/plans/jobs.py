@@ -6,10 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from apledger.operators import changes, ingest, productivity, reassign, sla, summaries
-from apledger.operators import audit, detail
-from apledger.plans import orchestration
+from apledger.operators import audit, detail, insight, layouts
+from apledger.plans import orchestration, versions
 from apledger.plans.pipeline import Pipeline
 from apledger.plans.storage import InvoiceStore
 from apledger.session import intermediates, run_dir, stored, write_text_file
@@ -171,6 +172,13 @@ def legacy_absence_import(spark: SparkSession, root: str, absences: DataFrame |
     return merged.where(F.col("source") == changes.SHEET_SOURCE)
 
 
+def stored_absence_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the sheet absences into the stores' absence table; writes it and the skipped sheet rows."""
+    p = Pipeline(spark, root)
+    stored(p.absence_rows.where(~F.col("valid")), "skipped-absence-rows")
+    return stored(layouts.merge_stored_absences(p.tables.table("stored_table_rows"), p.legacy_absences), "absences")
+
+
 def absence_calendar_apply(spark: SparkSession, root: str) -> DataFrame:
     """Write live absences, tombstones and rejected calendar files."""
     p = Pipeline(spark, root)
@@ -277,6 +285,22 @@ def work_handover(spark: SparkSession, root: str) -> DataFrame:
     return productivity.work_handover(p.invoices, p.credited[2], p.cfg)
 
 
+def pending_change_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Credited invoices and working days that the pending change files will change; writes those that would be rejected."""
+    after = Pipeline(spark, root)
+    files = after.tables.change_files
+    before = after.with_change_files(files.where(F.col("folder") == "processed"))
+    rejected = after.quarantine(after.calendar["status"], after.credit["status"]).where(F.col("folder") == "pending")
+    stored(rejected, "pending-rejected")
+    return insight.correction_effect((before.credited[0], before.working_days), (after.credited[0], after.working_days))
+
+
+def team_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice and mailbox work per batch and member, in total and per working day."""
+    p = Pipeline(spark, root)
+    return insight.team_workload(p.ledger, p.roster, p.credited[0], p.sla["sla_action_table"], p.working_days.drop("absence_days"))
+
+
 def trend_cube(spark: SparkSession, root: str) -> DataFrame:
     p = Pipeline(spark, root)
     return productivity.trend_cube(p.credited[0], p.week_index, p.cfg)
@@ -424,6 +448,30 @@ def invoice_batch_reimport(spark: SparkSession, root: str, extraction_date=None,
     return batch["invoices"]
 
 
+def reimport_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Stored invoices that would appear, vanish or change if every batch were imported again from its latest files."""
+    p = Pipeline(spark, root)
+    newest = stored(ingest.batch_selection(p.catalog), "newest-files")
+    due = stored(insight.out_of_date_batches(p.selection, newest), "out-of-date")
+    new = ingest.import_files(p.tables, newest.join(due, "extraction_date", "left_semi"), p.cfg)["invoices"]
+    p.selection = p.selection.join(due, "extraction_date", "left_semi")
+    return insight.invoice_differences(p.imported, new)
+
+
+def invoice_csv_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load CSV files of normalised invoices into a new store and read it back."""
+    store = InvoiceStore(spark, run_dir(spark, "invoice_csv_load"))
+    orchestration.load_invoice_csv(Pipeline(spark, root).tables.table("invoice_csv_files"), store)
+    return store.invoices(T.StructType.fromDDL(ingest.INVOICE_SCHEMA))
+
+
+def schema_align(spark: SparkSession, root: str) -> DataFrame:
+    """The invoices of all stores in the current layout; their other tables are written beside them."""
+    rows = Pipeline(spark, root).tables.table("stored_table_rows")
+    versions.replace_tables(spark, run_dir(spark, "schema_align"), {name: layouts.stored_table(rows, name) for name in layouts.LAYOUTS if name != "invoices"})
+    return layouts.stored_table(rows, "invoices")
+
+
 def archive_plan(spark: SparkSession, root: str, extraction_date=None) -> DataFrame:
     """Incoming extract files whose batch is imported, with their archive destination; moves nothing."""
     p = Pipeline(spark, root)

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from apledger.config import DEFAULT_CONFIG, PipelineConfig
-from apledger.operators import audit, ingest, productivity, sla, summaries
+from apledger.operators import audit, ingest, layouts, productivity, sla, summaries
 from apledger.plans.pipeline import Pipeline
 from apledger.plans.storage import InvoiceStore
 from apledger.plans.versions import VersionedTables, replace_tables
 from apledger.session import stored
 from apledger.sources.tables import SourceTables
-from apledger.streaming.inbox import path_exists
 
 STEP_SCHEMA = "step string, table_name string, rows bigint"
 
@@ -169,33 +168,13 @@ def sla_dashboard(report: "sla.SlaReport", tables: dict[str, DataFrame], out: st
         .withColumn("actions_listed", F.lit(counts["recent_actions"]).cast("long"))
 
 
-def read_aligned(spark: SparkSession, path: str, schema: T.StructType, defaults: dict | None = None) -> DataFrame:
-    """Read a stored table written by an older layout: missing columns get typed defaults.
-
-    A missing optional table reads as empty with the full schema.
-    """
-    defaults = defaults or {}
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    df = spark.read.option("mergeSchema", "true").parquet(path)
-    cols = []
-    for f in schema.fields:
-        if f.name in df.columns:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
-
-
-def load_invoice_csv(spark: SparkSession, csv_path: str, schema: T.StructType, store: InvoiceStore) -> DataFrame:
-    """Load already-normalised invoice CSV (an empty cell is null) into the store with one ledger row per batch."""
-    rows = spark.read.schema(schema).options(header="true", quote='"', escape='"', multiLine="true",
-                                             emptyValue=None, nullValue="").csv(csv_path)
-    if rows.isEmpty():
-        raise ValueError(f"no invoice rows in {csv_path}")
-    ledger = rows.groupBy("extraction_date", "week_start", "week_end").agg(
+def load_invoice_csv(files: DataFrame, store: InvoiceStore) -> None:
+    """Store the invoices of CSV files as they are, with one ledger row per batch; files without any record are an error."""
+    rows = stored(layouts.csv_invoices(files), "csv-invoices")
+    ledger = rows.groupBy("extraction_date").agg(
+        F.min("week_start").alias("week_start"), F.max("week_end").alias("week_end"),
         F.array_sort(F.collect_set("file_path")).alias("files_processed"),
-        F.array_sort(F.collect_set("system")).alias("systems"),
-        F.count(F.lit(1)).alias("total_rows"))
+        F.array_sort(F.collect_set("system")).alias("systems"), F.count(F.lit(1)).alias("total_rows"))
+    if rows.isEmpty():
+        raise ValueError("no invoice rows in the CSV files")
     store.replace_batches(rows, ledger)
-    return store.invoices(schema)

@@ -27,6 +27,14 @@ class Pipeline:
         self.daily_rules = daily_rules
         self.tables = SourceTables(spark, root)
 
+    def with_change_files(self, change_files: DataFrame) -> Pipeline:
+        """The same run under other corrections; what does not depend on them is shared."""
+        other = Pipeline(self.spark, self.tables.root, self.cfg, self.daily_rules)
+        other.tables = SourceTables(self.spark, self.tables.root, **{**self.tables.given, "change_files": change_files})
+        for name in ("ledger", "invoices", "roster", "legacy_absences", "day_buckets", "week_buckets", "week_index"):
+            setattr(other, name, getattr(self, name))
+        return other
+
     @cached_property
     def catalog(self) -> DataFrame:
         return ingest.extract_catalog(self.tables.erp_lines, self.cfg)

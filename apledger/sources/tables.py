@@ -12,17 +12,21 @@ from pyspark.sql import functions as F
 TABLE_NAMES = (
     "erp_lines", "user_map", "team_roster", "company_codes", "doc_type_labels",
     "upload_rules", "sheet_rows", "daily_rule_rows", "change_files", "sla_snapshot_rows", "sla_store_rows",
+    "invoice_csv_files", "stored_table_rows",
 )
 
 
 class SourceTables:
-    """Lazy handle on the input tables under one root folder."""
+    """Lazy handle on the input tables under one root folder; tables given by name replace those there."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, **given: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.given = given
 
     def table(self, name: str) -> DataFrame:
+        if name in self.given:
+            return self.given[name]
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
 
     @property

@@ -19,7 +19,7 @@ from apledger.config import DEFAULT_CONFIG, PipelineConfig
 from apledger.operators import changes, ingest, sla
 from apledger.plans.storage import InvoiceStore
 from apledger.plans.versions import VersionedTables
-from apledger.session import intermediates, stored
+from apledger.session import intermediates, session_conf, stored
 from apledger.sources.tables import SourceTables
 
 CHANGE_FILE_SCHEMA = "file_name string, folder string, modified_at timestamp, body string"
@@ -138,18 +138,6 @@ def change_state(spark: SparkSession, state: str) -> dict[str, DataFrame]:
 
 # ERP extracts -----------------------------------------------------------------------
 
-class _LandedTables(SourceTables):
-    """Source tables whose ERP rows are the extract rows landed so far."""
-
-    def __init__(self, base: SourceTables, landed: DataFrame):
-        super().__init__(base.spark, base.root)
-        self._landed = landed
-
-    @property
-    def erp_lines(self) -> DataFrame:
-        return self._landed
-
-
 def extract_inbox(spark: SparkSession, inbox: str, state: str, tables: SourceTables,
                   cfg: PipelineConfig = DEFAULT_CONFIG, files_per_trigger: int | None = None) -> InvoiceStore:
     """Each arriving extract re-imports its whole batch from the extracts of that batch landed so far."""
@@ -167,7 +155,7 @@ def extract_inbox(spark: SparkSession, inbox: str, state: str, tables: SourceTab
         if not arrived:
             return
         landed = log.read("landed").where(F.col("extraction_date").isin(arrived)).select(*batch.columns)
-        parts = reimport_all(_LandedTables(tables, landed), cfg)
+        parts = reimport_all(SourceTables(spark, tables.root, **{**tables.given, "erp_lines": landed}), cfg)
         store.replace_batches(parts["invoices"], parts["ledger"])
 
     _run(stream, handle, f"{state}/checkpoint")
@@ -201,7 +189,8 @@ def snapshot_inbox(spark: SparkSession, inbox: str, state: str, files_per_trigge
     stream = reader.parquet(inbox)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        with intermediates(spark):
+        # The typed projection of a list is wider than one generated method may be.
+        with intermediates(spark), session_conf(batch.sparkSession, spark__sql__codegen__wholeStage="false"):
             parts = sla.snapshot_files(batch)
             for name in sla.TABLE_OF_LIST.values():
                 _replace_mailboxes(spark, state, name, stored(parts[name], name))
