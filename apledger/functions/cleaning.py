@@ -5,24 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode-aware white space at either end of a value (Python's str.strip).
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+#: All characters that Unicode counts as white space.
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 
 def strip_text(c: Column) -> Column:
-    """Remove Unicode white space at both ends, as Python's ``str.strip``."""
-    return F.regexp_replace(c, _OUTER_SPACE, "")
+    """Remove Unicode white space at both ends."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def clean_user_id(c: Column) -> Column:
     """ERP user id: drop NBSP anywhere, strip, upper-case; a whole-value NAN is blank."""
-    s = F.upper(strip_text(F.regexp_replace(c, " ", "")))
+    s = F.upper(strip_text(F.replace(c, F.lit("\xa0"), F.lit(""))))
     return F.when(s == F.lit("NAN"), F.lit("")).otherwise(s)
 
 
 def clean_identifier(c: Column) -> Column:
     """Document, supplier and company ids: trim, drop a trailing '.0'; blank, None, nan are null."""
-    s = F.regexp_replace(strip_text(c), r"\.0$", "")
+    text = strip_text(c)
+    s = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
     return F.when(F.lower(s).isin("", "none", "nan"), F.lit(None).cast("string")).otherwise(s)
 
 
