@@ -107,17 +107,25 @@ _ORDER = ("entry_date", "extraction_date", "file_path", "source_row")
 def _cut_at_cap(j: DataFrame, highest: int) -> DataFrame:
     """Keep ``_c`` only for the first rows that a rule with a count may change.
 
-    Only matching rows of such rules are ranked.  The highest count of the
-    step is a constant, so every task drops what lies beyond it before the
-    rows of a company meet.
+    The matches per day show on which day each rule reaches its count.  Only
+    rows of that day are ranked.  The highest count of the step is a
+    constant, so every task drops what lies beyond it before they meet.
     """
+    group = ["week_start", "company_code"]
     capped = F.coalesce(F.col("r_invoice_count") > 0, F.lit(False))
-    rank = F.row_number().over(Window.partitionBy("week_start", "company_code").orderBy(*_ORDER))
-    first = (j.where(F.col("_c") & capped).select("week_start", "company_code", *_ORDER, "r_invoice_count").withColumn("_n", rank)
-             .where(F.col("_n") <= highest).where(F.col("_n") <= F.col("r_invoice_count"))
+    # Rows without a date come first, as they do in the order of the rows.
+    j = j.withColumn("_day", F.coalesce("entry_date", F.lit("0001-01-01").cast("date")))
+    so_far = F.sum("_matches").over(Window.partitionBy(*group).orderBy("_day"))
+    days = (j.where(F.col("_c") & capped).groupBy(*group, "_day", "r_invoice_count").agg(F.count(F.lit(1)).alias("_matches"))
+            .withColumn("_room", F.col("r_invoice_count") - so_far + F.col("_matches")).where("_room > 0")
+            .select(*group, "_day", "_room", (F.col("_room") >= F.col("_matches")).alias("_whole_day")))
+    j = j.join(days, [*group, "_day"], "left")
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*_ORDER))
+    first = (j.where(F.col("_c") & capped & ~F.col("_whole_day")).select(*group, *_ORDER, "_room").withColumn("_n", rank)
+             .where(F.col("_n") <= highest).where(F.col("_n") <= F.col("_room"))
              .select("file_path", "source_row", F.lit(True).alias("_first")))
     return (j.join(first, ["file_path", "source_row"], "left")
-            .withColumn("_c", F.col("_c") & (~capped | F.coalesce("_first", F.lit(False)))))
+            .withColumn("_c", F.col("_c") & (~capped | F.coalesce("_whole_day", F.lit(False)) | F.coalesce("_first", F.lit(False)))))
 
 
 def owner_reassignment(invoices: DataFrame, rules: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG,

@@ -68,6 +68,19 @@ def test_one_dominant_company_gets_the_same_owners(spark):
     assert got == ["C"] * 100 + ["B"] * 150 + ["D"] * 50
 
 
+def test_a_count_is_reached_within_a_day(spark):
+    days = [None, None, *[DAY] * 3, *[DAY + dt.timedelta(1)] * 4, DAY + dt.timedelta(2)]
+    rows = [(DAY, DAY, c, 2, d, "/" + c, i, "A", None, "S") for c in ("C1", "C2", "C3") for i, d in enumerate(days)]
+    invoices = spark.createDataFrame(rows, "extraction_date date, week_start date, company_code string, is_csv int, entry_date date, file_path string, "
+                                           "source_row long, team_member string, original_team_member string, supplier_number string")
+    counts = {"C1": 7, "C2": 5, "C3": 1}
+    rules = spark.createDataFrame([("w", 9, DAY, c, "ALL", "", "A", "B", None, n) for c, n in counts.items()],
+                                  "workbook string, row_no long, week_start date, company_code string, scope string, supplier_number string, from_member string, "
+                                  "to_member string, weekdays array<int>, invoice_count int").withColumn("valid", F.lit(True))
+    changed = reassign.owner_reassignment(invoices, rules).where("team_member = 'B'").orderBy("company_code", "source_row").collect()
+    assert [(r.company_code, r.source_row) for r in changed] == [(c, i) for c, n in counts.items() for i in range(n)]
+
+
 def test_null_lists_and_huge_numbers_reject_only_their_file(spark):
     roster = spark.createDataFrame([("A", False, None), ("B", False, None)], "member string, is_former boolean, daily_target int")
     companies = spark.createDataFrame([("C1", "North")], "company_code string, country string")
