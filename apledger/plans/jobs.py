@@ -497,7 +497,7 @@ def dashboard_filter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def detail_page(spark: SparkSession, root: str) -> DataFrame:
-    return detail.detail_page(summaries.invoice_detail(Pipeline(spark, root).invoices))
+    return detail.detail_page(detail.ordered_detail(Pipeline(spark, root).invoices))
 
 
 def detail_csv_export(spark: SparkSession, root: str) -> DataFrame:

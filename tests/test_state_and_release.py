@@ -112,9 +112,12 @@ def test_handover_joins_rules_and_credits(spark):
 def test_pages_follow_the_detail_order(spark):
     rows = spark.range(95).select(F.lit("/f").alias("file_path"), F.col("id").alias("source_row"), F.lit(DAY).alias("entry_date"), F.lit("A").alias("team_member"),
                                   F.when(F.col("id") < 90, "Acme GmbH").alias("vendor_name"), F.lit(None).cast("string").alias("reference"), F.lit("1").alias("document_number"))
-    got = detail.detail_page(rows, page=5, page_size=20).collect()
+    ordered = detail.ordered_detail(rows)
+    got = detail.detail_page(ordered, page=5, page_size=20).collect()
     assert [(r.position, r.source_row, r.total_matches) for r in got] == [(n + 1, n, 90) for n in range(80, 90)]
-    assert detail.detail_page(rows, page=6, page_size=20).isEmpty()
+    assert detail.detail_page(ordered, page=6, page_size=20).isEmpty()
+    both = detail.detail_page(ordered, search=" ", page=1, page_size=95).collect()
+    assert [(r.position, r.source_row) for r in both] == [(n + 1, n) for n in range(95)]
 
 
 def test_a_red_stage_keeps_the_published_data(spark, tmp_path):
