@@ -1,5 +1,6 @@
 """Import window, de-duplication and classification on rows built here."""
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +33,18 @@ def test_dedup_keeps_first_row_and_null_keys_compare_equal(spark):
                                      "posting_date date, system string, file_path string, source_row long, note string")
     got = {r.note for r in ingest.dedup_postings(df).collect()}
     assert got == {"first", "other key", "other batch"}
+    assert ingest.dedup_postings(df.union(df)).count() == 3
+
+
+def test_vendor_patterns_find_what_each_expression_finds(spark):
+    patterns = ["e-bill", "scan+ ltd", "print.hub", "^ab", "x|gmbh$", "[0-9]{3}", "co*rp", "", None]
+    names = ["my e-bill", "e bill", "scannn ltd", "scan ltd", "sca ltd", "printxhub", "printhub", "ab", "cab", "x", "a gmbh", "gmbh a", "n 123", "crp", "corp", "", None]
+    rows = spark.createDataFrame([(n, None, None, None, None) for n in names],
+                                 "vendor_name string, session_name string, company_code string, supplier_number string, reference string")
+    rules = spark.createDataFrame([("vendor_pattern", p, None, None, None, None) for p in patterns],
+                                  "rule_kind string, vendor_pattern string, session_name string, company_code string, supplier_number string, reference_prefix string")
+    got = {r.vendor_name: r._upload for r in ingest.with_upload_flag(rows, rules).collect()}
+    assert got == {n: n is not None and any(re.search(p, n) for p in patterns if p) for n in names}
 
 
 def test_extract_names(spark):
