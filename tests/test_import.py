@@ -65,3 +65,11 @@ def test_selection_prefers_archive_and_reimport_prefers_incoming(spark):
     one = ingest.batch_selection(cat, F.lit(D)).first()
     assert full.file_path == paths[1] and full.copies == 2
     assert one.file_path == paths[0]
+
+
+def test_names_are_parsed_once_per_file_not_per_row(spark, tmp_path):
+    paths = ["/ap/u1/incoming/UK_07_08_2026.xlsx", "/ap/u1/incoming/notes.xlsx"]
+    spark.createDataFrame([(p, i) for p in paths for i in range(500)], "file_path string, source_row long").write.parquet(f"{tmp_path}/rows")
+    cat = ingest.extract_catalog(spark.read.parquet(f"{tmp_path}/rows"))
+    assert [r.file_path for r in cat.collect()] == paths[:1]
+    assert not any(str(tmp_path) in f for f in cat.inputFiles())
