@@ -4,6 +4,7 @@ All rows below are made up for the tests; some cells are deliberately broken.
 """
 import datetime as dt
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,3 +116,26 @@ def test_exact_ceiling_and_csv_blanks(spark, tmp_path):
     rows = spark.createDataFrame([(1, " pad "), (2, 'a,"b"\nc')], "n int, t string")
     detail.write_csv(rows, str(tmp_path / "csv"))
     assert sorted(map(tuple, detail.read_csv(spark, str(tmp_path / "csv"), rows.schema).collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_long_chains_of_rules_equal_one_rule_after_the_other(spark):
+    pick = random.Random(5)
+    members, suppliers = ["A", "B", "C"], ["S1", "S2", "S3"]
+    days = [None, *[DAY + dt.timedelta(i) for i in range(5)]]
+    rows = [[DAY, DAY, pick.choice(["C1", "C2"]), 2, pick.choice(days), "/x", i, pick.choice(members), None, pick.choice(suppliers)] for i in range(600)]
+    rules = [("w", n, DAY, pick.choice(["C1", "C2"]), pick.choice(["ALL", "SUPPLIER"]), pick.choice(suppliers[:2]), pick.choice(["", "A", "B", "C"]),
+              pick.choice("ABC"), pick.choice([None, [1, 5], [2, 3, 4]]), pick.choice([None, 0, 1, 3, 4])) for n in range(60)]
+    invoices = spark.createDataFrame(rows, "extraction_date date, week_start date, company_code string, is_csv int, entry_date date, file_path string, "
+                                           "source_row long, team_member string, original_team_member string, supplier_number string")
+    ruled = spark.createDataFrame(rules, "workbook string, row_no long, week_start date, company_code string, scope string, supplier_number string, from_member string, "
+                                         "to_member string, weekdays array<int>, invoice_count int").withColumn("valid", F.lit(True))
+    before = spark.sparkContext.statusTracker().getJobIdsForGroup(None)
+    got = {r.source_row: (r.team_member, r.original_team_member) for r in reassign.owner_reassignment(invoices, ruled).collect()}
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - len(before)
+    for _, _, _, company, scope, supplier, giver, taker, weekdays, count in rules:
+        hit = [r for r in sorted(rows, key=lambda r: (r[4] or dt.date.min, r[6])) if r[2] == company and (scope == "ALL" or r[9] == supplier)
+               and giver in ("", r[7]) and (weekdays is None or r[4] and r[4].isoweekday() % 7 in weekdays)]
+        for r in hit[:count or None]:
+            r[7], r[8] = taker, r[8] or r[7]
+    assert got == {r[6]: (r[7], r[8]) for r in rows}
+    assert jobs < 60
