@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from apledger.operators import changes, detail, ingest, reassign, sla
+from apledger.plans.pipeline import Pipeline
 from apledger.plans.storage import InvoiceStore
 from apledger.streaming.inbox import EpochLog
 
@@ -139,3 +140,14 @@ def test_long_chains_of_rules_equal_one_rule_after_the_other(spark):
             r[7], r[8] = taker, r[8] or r[7]
     assert got == {r[6]: (r[7], r[8]) for r in rows}
     assert jobs < 60
+
+
+def test_reports_read_imported_invoices_without_another_copy(spark, tmp_path):
+    spark.createDataFrame([(DAY, DAY, "C1", 2, DAY, "/x", 1, "A", None, "S")], "extraction_date date, week_start date, company_code string, is_csv int, entry_date date, "
+                          "file_path string, source_row long, team_member string, original_team_member string, supplier_number string").write.parquet(f"{tmp_path}/imported")
+    run = Pipeline(spark, str(tmp_path))
+    run.imported = spark.read.parquet(f"{tmp_path}/imported")
+    run.rules = spark.createDataFrame([("w", 9, DAY, "C1", "ALL", "", "A", "B", None, None)], "workbook string, row_no long, week_start date, company_code string, scope string, "
+                                      "supplier_number string, from_member string, to_member string, weekdays array<int>, invoice_count int").withColumn("valid", F.lit(True))
+    assert [(r.team_member, r.original_team_member) for r in run.invoices.collect()] == [("B", "A")]
+    assert any(f"{tmp_path}/imported" in f for f in run.invoices.inputFiles())
