@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from apledger.operators import ingest
+from apledger.session import session_conf
+from apledger.sources.tables import SourceTables
 
 D = dt.date(2026, 8, 14)
 
@@ -73,3 +75,28 @@ def test_names_are_parsed_once_per_file_not_per_row(spark, tmp_path):
     cat = ingest.extract_catalog(spark.read.parquet(f"{tmp_path}/rows"))
     assert [r.file_path for r in cat.collect()] == paths[:1]
     assert not any(str(tmp_path) in f for f in cat.inputFiles())
+
+
+def small_extract(spark, tmp_path):
+    """Tables of one made-up extract file with two copies of one posting."""
+    path = "/ap/u1/incoming/SYS-B_14_08_2026.xlsx"
+    cells = ("RE", "2026-08-10", "2026-08-10", "2026-08-09", " u1", "Vendor", "77.0", "\u2003N1.0 ", "C1", "5.5", "ref", "s", None)
+    names = ("document_type", "entry_date", "posting_date", "document_date", "user_id", "vendor_name", "supplier_number", "document_number",
+             "company_code", "amount", "reference", "session_name", "payment_block")
+    rules = "rule_kind string, session_name string, vendor_pattern string, company_code string, supplier_number string, reference_prefix string"
+    return SourceTables(
+        spark, str(tmp_path),
+        erp_lines=spark.createDataFrame([(path, n, *cells) for n in (3, 2)], "file_path string, source_row long, " + ", ".join(f"{c} string" for c in names)),
+        user_map=spark.createDataFrame([("SYS-B", "U1", "A")], "system string, user_id string, team_member string"),
+        company_codes=spark.createDataFrame([("C1", "DE")], "company_code string, country string"),
+        upload_rules=spark.createDataFrame([("vendor_pattern", None, "e-bill", None, None, None)], rules))
+
+
+def test_generated_code_of_the_import_is_short_enough_to_be_compiled(spark, tmp_path, capsys):
+    tables = small_extract(spark, tmp_path)
+    window = spark.createDataFrame([(D, dt.date(2026, 8, 7), dt.date(2026, 8, 13))], "extraction_date date, week_start date, week_end date")
+    rows = ingest.in_window(ingest.classified_postings(tables), window)
+    with session_conf(spark, spark__sql__adaptive__enabled="false"):
+        rows.select("*").explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM only interprets longer methods
