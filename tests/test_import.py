@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from apledger.operators import ingest
+from apledger.plans.pipeline import Pipeline
 from apledger.session import session_conf
 from apledger.sources.tables import SourceTables
 
@@ -100,3 +101,15 @@ def test_generated_code_of_the_import_is_short_enough_to_be_compiled(spark, tmp_
         rows.select("*").explain("codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000  # the JVM only interprets longer methods
+
+
+def test_figures_import_no_texts_and_the_same_invoices(spark, tmp_path):
+    runs = []
+    for columns in (ingest.INVOICE_COLUMNS, ingest.FIGURE_COLUMNS):
+        run = Pipeline(spark, str(tmp_path), columns=columns)
+        run.tables = small_extract(spark, tmp_path)
+        runs.append(run.imported)
+    full, narrow = runs
+    assert narrow.columns == list(ingest.FIGURE_COLUMNS) and "vendor_name" not in narrow.columns
+    assert narrow.collect() == full.select(*ingest.FIGURE_COLUMNS).collect()
+    assert [(r.source_row, r.supplier_number, r.document_number) for r in full.collect()] == [(2, "77", "N1")]
