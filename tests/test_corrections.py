@@ -176,3 +176,14 @@ def test_credit_ids_are_content_hashes(spark):
              "country": "North", "company_code": "C1", "document_type": "", "reference": ""}
     expected = "prod_" + hashlib.sha256(json.dumps(ident, sort_keys=True, separators=(",", ":")).encode()).hexdigest()[:24]
     assert (r.override_id, r.country, r.week_start, r["count"]) == (expected, "North", WEEK, 2)
+
+
+def test_buckets_read_the_invoices_once(spark, tmp_path):
+    day = dt.date(2026, 8, 10)
+    spark.createDataFrame([(day, "manual", day, "A", country, "RE", 0, 0) for country in ("DE", "DE", "FR")],
+                          "extraction_date date, channel string, entry_date date, member string, country_key string, doc_key string, is_reversal int, "
+                          "is_credit_note int").write.parquet(f"{tmp_path}/invoices")
+    rows, members = spark.read.parquet(f"{tmp_path}/invoices"), spark.createDataFrame([("A",), ("B",)], "member string")
+    for buckets in (productivity.member_day_buckets(rows, members), productivity.member_week_buckets(rows, members)):
+        assert {r.member: (r.total, r.by_country) for r in buckets.collect()} == {"A": (3, {"DE": 2, "FR": 1}), "B": (0, {})}
+        assert not any(f"{tmp_path}/invoices" in f for f in buckets.inputFiles())  # only the stored counts are read again
