@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from apledger.operators import ingest
 from apledger.plans.pipeline import Pipeline
-from apledger.session import session_conf
+from apledger.session import SORTED_SCAN_BYTES, session_conf
 from apledger.sources.tables import SourceTables
 
 D = dt.date(2026, 8, 14)
@@ -113,3 +113,17 @@ def test_figures_import_no_texts_and_the_same_invoices(spark, tmp_path):
     assert narrow.columns == list(ingest.FIGURE_COLUMNS) and "vendor_name" not in narrow.columns
     assert narrow.collect() == full.select(*ingest.FIGURE_COLUMNS).collect()
     assert [(r.source_row, r.supplier_number, r.document_number) for r in full.collect()] == [(2, "77", "N1")]
+
+
+def test_tasks_of_the_import_scan_no_more_than_they_can_sort_in_memory(spark, tmp_path, monkeypatch):
+    name, scans = "spark.sql.files.maxPartitionBytes", {}
+    monkeypatch.setattr(ingest, "stored", lambda df, kind: scans.setdefault(kind, spark.conf.get(name)) and df)
+    for given, expected in (("128m", SORTED_SCAN_BYTES), ("1m", 1 << 20)):
+        with session_conf(spark, **{name: given}):
+            run = Pipeline(spark, str(tmp_path))
+            run.tables = small_extract(spark, tmp_path)
+            run.selection, run.window = ingest.extract_selection(run.catalog), spark.createDataFrame(
+                [(D, dt.date(2026, 8, 7), dt.date(2026, 8, 13))], "extraction_date date, week_start date, week_end date")
+            scans.clear()
+            assert [r.source_row for r in run.imported.collect()] == [2]
+            assert scans == {"imported": str(expected)} and spark.conf.get(name) == given
